@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import revenue, staging
-from ..sources.tables import raw_lines
+from ..operators import customers, revenue, staging
+from ..sources.tables import raw_lines, stored
 
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +55,24 @@ def run_headline_kpis_by_country(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.rfm_metrics(clean_lines(spark, base_dir))
+
+
+def rfm_segment_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM segments over stored RFM metrics (each score scans the metrics)."""
+    return customers.rfm_segments(stored(revenue.rfm_metrics(clean_lines(spark, base_dir))))
+
+
+def run_monetary_quintile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.monetary_quintile_scores(stored(revenue.rfm_metrics(clean_lines(spark, base_dir))))
+
+
+def run_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm_segment_table(spark, base_dir)
+
+
+def run_segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.segment_summary(rfm_segment_table(spark, base_dir))
+
+
+def run_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.cohort_retention(clean_lines(spark, base_dir))

@@ -7,6 +7,7 @@ Paths always come from the caller.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,35 @@ def ingest_csv(spark: SparkSession, path: str) -> DataFrame:
     return require_columns(df, RAW_COLUMNS, path)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Use the shared folder the session names in ``spark.checkpoint.dir``.
+
+    Only a local session without that setting gets a private scratch folder;
+    a cluster session must name a shared folder, since executors can be lost
+    and a machine-local folder would go with them.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` to the shared folder and return the stored copy.
+
+    Used where a result is scanned several times (ranking scores, joins of a
+    mart with its own inputs), so the upstream chain runs once and a lost
+    executor does not replay it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
