@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import customers, revenue, staging
-from ..sources.tables import raw_lines, stored
+from ..operators import baskets, customers, revenue, staging
+from ..sources.tables import raw_lines, read_table, stored
 
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +76,58 @@ def run_segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.cohort_retention(clean_lines(spark, base_dir))
+
+
+# Pairs must share at least this many baskets to form an affinity rule.
+MIN_PAIR_BASKETS = 25
+
+
+def run_item_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.item_support(clean_lines(spark, base_dir))
+
+
+def run_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_catalog(clean_lines(spark, base_dir))
+
+
+def run_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.pair_counts(clean_lines(spark, base_dir), MIN_PAIR_BASKETS)
+
+
+def affinity_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_affinity(clean_lines(spark, base_dir), MIN_PAIR_BASKETS)
+
+
+def run_product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return affinity_table(spark, base_dir)
+
+
+def run_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.recommendations(affinity_table(spark, base_dir))
+
+
+def run_missed_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = clean_lines(spark, base_dir)
+    return baskets.missed_baskets(lines, stored(affinity_table(spark, base_dir)))
+
+
+def opportunity_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = clean_lines(spark, base_dir)
+    return baskets.crosssell_opportunity(lines, stored(affinity_table(spark, base_dir)))
+
+
+def run_crosssell_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return opportunity_table(spark, base_dir)
+
+
+def run_top_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.top_affinity(affinity_table(spark, base_dir))
+
+
+def run_top_crosssell(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.top_crosssell(opportunity_table(spark, base_dir))
+
+
+def run_crosssell_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    rates = read_table(spark, base_dir, "capture_rates")
+    return baskets.crosssell_capture(opportunity_table(spark, base_dir), rates)
