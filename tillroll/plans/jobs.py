@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, customers, revenue, staging
+from ..operators import baskets, customers, experiments, revenue, staging
 from ..sources.tables import raw_lines, read_table, stored
 
 
@@ -131,3 +131,108 @@ def run_top_crosssell(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_crosssell_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     rates = read_table(spark, base_dir, "capture_rates")
     return baskets.crosssell_capture(opportunity_table(spark, base_dir), rates)
+
+
+# Re-splits of real units used to calibrate the attach-rate test.
+CALIBRATION_SPLITS = 2000
+
+
+def units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "ab_units")
+
+
+def run_proportion_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.proportion_test(units(spark, base_dir), "attached")
+
+
+def run_guardrail_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.guardrail_test(units(spark, base_dir), "returned")
+
+
+def run_welch_log_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.welch_log_test(units(spark, base_dir), "order_value")
+
+
+def run_experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.experiment_readout(units(spark, base_dir))
+
+
+def run_experiment_decision_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.experiment_decision_by_segment(units(spark, base_dir))
+
+
+def run_cuped_adjust(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.cuped_adjust(units(spark, base_dir))
+
+
+def run_aa_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.aa_calibration(units(spark, base_dir), splits=CALIBRATION_SPLITS)
+
+
+def run_power_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.power_calibration(units(spark, base_dir), splits=CALIBRATION_SPLITS, rel_lift=0.20)
+
+
+def run_sample_size_proportion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.sample_size_proportion(units(spark, base_dir))
+
+
+def run_sample_size_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.sample_size_mean(units(spark, base_dir))
+
+
+def run_assign_arms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.assign_arms(units(spark, base_dir))
+
+
+def run_aov_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.aov_baseline(clean_lines(spark, base_dir))
+
+
+def run_aov_baseline_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.aov_baseline(clean_lines(spark, base_dir), by=["country"])
+
+
+def run_attach_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.attach_baseline(affinity_table(spark, base_dir))
+
+
+def run_return_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.return_rate(staged(spark, base_dir))
+
+
+def run_return_rate_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.return_rate(staged(spark, base_dir), by=["country"])
+
+
+def plan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.experiment_plan(clean_lines(spark, base_dir), staged(spark, base_dir), affinity_table(spark, base_dir))
+
+
+def run_experiment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plan_table(spark, base_dir)
+
+
+def run_experiment_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.experiment_duration(clean_lines(spark, base_dir), stored(plan_table(spark, base_dir)))
+
+
+def run_attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = clean_lines(spark, base_dir)
+    recs = stored(baskets.recommendations(baskets.product_affinity(lines, MIN_PAIR_BASKETS)))
+    return experiments.attach_outcomes(lines, recs)
+
+
+# Recommendations are fitted on sales before this date and tested on sales from it.
+BACKTEST_SPLIT = "2024-01-01"
+
+
+def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    lines = clean_lines(spark, base_dir)
+    split = F.lit(BACKTEST_SPLIT).cast("timestamp_ntz")
+    fit = lines.where(F.col("invoice_ts") < split)
+    test = lines.where(F.col("invoice_ts") >= split)
+    recs = stored(baskets.recommendations(baskets.product_affinity(fit, MIN_PAIR_BASKETS)))
+    return experiments.attach_rate_by_month(test, recs)

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The eight columns of the raw invoice-line source, by header name.
 RAW_COLUMNS = (
@@ -95,6 +96,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Tables proven to hold at most this many rows may be broadcast.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of an already small
+    (aggregated) table; beyond the bound the table is left to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return a scan of it.
 
