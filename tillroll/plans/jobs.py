@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, customers, experiments, revenue, staging
+from ..operators import baskets, customers, experiments, quality, revenue, staging
 from ..sources.tables import raw_lines, read_table, stored
 
 
@@ -236,3 +236,31 @@ def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     test = lines.where(F.col("invoice_ts") >= split)
     recs = stored(baskets.recommendations(baskets.product_affinity(fit, MIN_PAIR_BASKETS)))
     return experiments.attach_rate_by_month(test, recs)
+
+
+def run_check_line_customer_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_not_null(clean_lines(spark, base_dir), "customer_id")
+
+
+def run_check_rfm_customer_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(rfm_segment_table(spark, base_dir), "customer_id")
+
+
+def run_check_rfm_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_rfm_accepted_values(rfm_segment_table(spark, base_dir))
+
+
+def run_check_affinity_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_positive_lift(affinity_table(spark, base_dir))
+
+
+def run_check_cohort_month0(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_cohort_month0(customers.cohort_retention(clean_lines(spark, base_dir)))
+
+
+def run_check_retention_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_range(customers.cohort_retention(clean_lines(spark, base_dir)), "retention_rate_pct", 0, 100)
+
+
+def run_check_max_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_max_group_size(baskets.recommendations(affinity_table(spark, base_dir)), "product", 5)
