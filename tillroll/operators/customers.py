@@ -103,7 +103,11 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     month-0 count, since every customer is active in its cohort month.
     Inactive months have no row; a curve may rise again.
     """
-    cm = customer_months(lines)
+    return retention_from_customer_months(customer_months(lines))
+
+
+def retention_from_customer_months(cm: DataFrame) -> DataFrame:
+    """Cohort retention from distinct (customer_id, invoice_month) rows."""
     with_cohort = cm.select(
         "customer_id",
         "invoice_month",

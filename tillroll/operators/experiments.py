@@ -179,7 +179,17 @@ def experiment_readout(
 ) -> DataFrame:
     """Primary test, guardrail test and decision per group, from one aggregation."""
     by = list(by)
-    counts = dedupe_units(units).groupBy(*by).agg(*_arm_count_aggs(outcome), *_arm_count_aggs(guardrail, "g_"))
+    return readout_from_counts(readout_counts(dedupe_units(units), outcome, guardrail, by), by, alpha)
+
+
+def readout_counts(units: DataFrame, outcome: str = "attached", guardrail: str = "returned", by: Sequence[str] = ("experiment",)) -> DataFrame:
+    """Per group and arm: units with known and true primary and guardrail outcomes."""
+    return units.groupBy(*by).agg(*_arm_count_aggs(outcome), *_arm_count_aggs(guardrail, "g_"))
+
+
+def readout_from_counts(counts: DataFrame, by: Sequence[str] = ("experiment",), alpha: float = ALPHA) -> DataFrame:
+    """Tests and decision from the per-arm counts of ``readout_counts``."""
+    by = list(by)
     both = counts.select("*", *_proportion_columns("a_"))
     g_cols = [F.col(f"g_{c}") for c in ("n_control", "n_treatment", "x_control", "x_treatment")]
     gz = pooled_z(g_cols[2], g_cols[0], g_cols[3], g_cols[1])

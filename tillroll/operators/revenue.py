@@ -25,7 +25,7 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
 
 
-def _order_units(lines: DataFrame) -> DataFrame:
+def order_units(lines: DataFrame) -> DataFrame:
     """Orders of known customers with revenue in exact money units."""
     return (
         lines.where(F.col("customer_id").isNotNull())
@@ -41,7 +41,7 @@ def _orders_with_cohort(lines: DataFrame) -> DataFrame:
     measured size is small and splits a skewed customer's partition otherwise.
     """
     cohorts = customer_cohorts(lines.where(F.col("customer_id").isNotNull()))
-    return _order_units(lines).join(cohorts, "customer_id").select(
+    return order_units(lines).join(cohorts, "customer_id").select(
         "invoice_month",
         "invoice_no",
         "customer_id",
@@ -66,7 +66,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 
 def revenue_kpis(lines: DataFrame) -> DataFrame:
-    """Monthly revenue, orders, active/new/returning customers and AOV.
+    """Monthly revenue, orders, active/new/returning customers and AOV."""
+    return kpis_from_orders(_orders_with_cohort(lines))
+
+
+def kpis_from_orders(orders: DataFrame) -> DataFrame:
+    """Monthly KPIs from orders with ``order_units`` and ``is_new_customer``.
 
     Instead of four distinct counts over orders (which Spark would expand
     into four copies of every row), orders are first reduced to one row per
@@ -74,7 +79,6 @@ def revenue_kpis(lines: DataFrame) -> DataFrame:
     month-invoice; each is then counted per month and the two tiny monthly
     tables are joined.
     """
-    orders = _orders_with_cohort(lines)
     per_customer = orders.groupBy("invoice_month", "customer_id").agg(
         F.sum("order_units").alias("units"),
         F.max(F.col("is_new_customer").cast("int")).alias("has_new"),
@@ -104,6 +108,18 @@ def revenue_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_cohort(order_units: DataFrame) -> DataFrame:
+    """Flag orders (month, invoice, customer, order_units) placed in the customer's cohort month."""
+    cohorts = order_units.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
+    return order_units.join(cohorts, "customer_id").select(
+        "invoice_month",
+        "invoice_no",
+        "customer_id",
+        "order_units",
+        (F.col("invoice_month") == F.col("cohort_month")).alias("is_new_customer"),
+    )
+
+
 def headline_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whole-period revenue, orders, customers and AOV, optionally per group.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, customers, experiments, quality, revenue, staging
+from ..operators import approx, baskets, customers, experiments, quality, revenue, staging
 from ..sources.tables import raw_lines, read_table, stored
 
 
@@ -264,3 +264,23 @@ def run_check_retention_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_check_max_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_max_group_size(baskets.recommendations(affinity_table(spark, base_dir)), "product", 5)
+
+
+def run_approx_revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_revenue_kpis(clean_lines(spark, base_dir))
+
+
+def run_approx_item_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_item_support(clean_lines(spark, base_dir))
+
+
+def run_approx_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_cohort_retention(clean_lines(spark, base_dir))
+
+
+def run_approx_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_rfm_segments(stored(revenue.rfm_metrics(clean_lines(spark, base_dir))))
+
+
+def run_approx_attach_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_attach_baseline(affinity_table(spark, base_dir))
