@@ -66,24 +66,29 @@ def _frequent_basket_items(lines: DataFrame, min_baskets: int) -> DataFrame:
     return items.join(frequent, "stock_code", "left_semi")
 
 
-def pair_counts(lines: DataFrame, min_pair_baskets: int = 25, chunk_items: int = PAIR_CHUNK_ITEMS) -> DataFrame:
-    """Baskets shared by each unordered product pair, kept at or above a threshold.
-
-    ``antecedent`` is the smaller code in binary string order.  Every pair of
-    a basket counts, however large the basket.
-
-    Pairs are enumerated by a self-join on the basket.  To keep a very large
-    basket from landing in one task, each basket's items are hashed into
-    ``ceil(k / chunk_items)`` chunks; the join key is (invoice, chunk of a,
-    chunk of c), so every (chunk, chunk) block of a large basket is its own
-    join group of at most about ``chunk_items``² pairs.  Each item row is
-    replicated once per chunk of its basket, which is 1 for ordinary baskets.
+def basket_pairs(items: DataFrame, chunk_items: int = PAIR_CHUNK_ITEMS, carry: str | None = None) -> DataFrame:
+    """Every unordered pair of distinct items within each basket.
+
+    ``items`` has one row per (invoice_no, stock_code).  Output: one row per
+    (invoice_no, antecedent, consequent) with antecedent < consequent in
+    binary string order; with ``carry``, that boolean column of both items is
+    kept as ``<carry>_a`` and ``<carry>_c``.
+
+    To keep a very large basket from landing in one task, each basket's items
+    are hashed into ``ceil(k / chunk_items)`` chunks and the join key is
+    (invoice, chunk of a, chunk of c): every (chunk, chunk) block of a large
+    basket is its own join group of about ``chunk_items``² pairs.  Each item
+    row is replicated once per chunk of its basket, which is 1 for ordinary
+    baskets.
     """
-    items = _frequent_basket_items(lines, min_pair_baskets)
+    extra = [carry] if carry else []
+    carry_a = [F.col(carry).alias(f"{carry}_a")] if carry else []
+    carry_c = [F.col(carry).alias(f"{carry}_c")] if carry else []
     sizes = items.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("_k"))
     chunked = items.join(sizes, "invoice_no").select(
         "invoice_no",
         "stock_code",
+        *extra,
         F.ceil(F.col("_k") / F.lit(chunk_items)).cast("int").alias("_chunks"),
     )
     chunked = chunked.withColumn("_chunk", F.pmod(F.xxhash64("stock_code"), F.col("_chunks")).cast("int"))
@@ -91,16 +96,29 @@ def pair_counts(lines: DataFrame, min_pair_baskets: int = 25, chunk_items: int =
     left = chunked.select(
         "invoice_no",
         F.col("stock_code").alias("antecedent"),
+        *carry_a,
         F.col("_chunk").alias("_ca"),
         other.alias("_cc"),
     )
     right = chunked.select(
         "invoice_no",
         F.col("stock_code").alias("consequent"),
+        *carry_c,
         other.alias("_ca"),
         F.col("_chunk").alias("_cc"),
     )
     pairs = left.join(right, ["invoice_no", "_ca", "_cc"]).where(F.col("antecedent") < F.col("consequent"))
+    return pairs.drop("_ca", "_cc")
+
+
+def pair_counts(lines: DataFrame, min_pair_baskets: int = 25, chunk_items: int = PAIR_CHUNK_ITEMS) -> DataFrame:
+    """Baskets shared by each unordered product pair, kept at or above a threshold.
+
+    ``antecedent`` is the smaller code in binary string order.  Every pair of
+    a basket counts, however large the basket (see ``basket_pairs`` for how
+    large baskets are split across tasks).
+    """
+    pairs = basket_pairs(_frequent_basket_items(lines, min_pair_baskets), chunk_items)
     return (
         pairs.groupBy("antecedent", "consequent")
         .agg(F.count(F.lit(1)).cast("long").alias("pair_baskets"))

@@ -9,6 +9,7 @@ table, so a rerun or a restart after a stop gives identical results.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -52,8 +53,9 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     root = spark.conf.get("tillroll.warehouse.dir", None)
     if not root:
         root = os.path.join(ensure_checkpoint_dir(spark), "tillroll-warehouse")
-    key = os.path.basename(os.path.normpath(source_dir)) or "source"
-    return os.path.join(root, key)
+    folder = os.path.normpath(source_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
+    return os.path.join(root, f"{os.path.basename(folder) or 'source'}-{digest}")
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
