@@ -493,3 +493,64 @@ def attach_rate_by_month(lines: DataFrame, recs: DataFrame) -> DataFrame:
         )
         .withColumn("attach_rate", round_half_away(F.col("attached_orders") / F.col("eligible_orders"), 4))
     )
+
+
+def sequential_monitor(
+    units: DataFrame,
+    outcome: str = "attached",
+    tau: float = 0.02,
+    alpha: float = ALPHA,
+    by: Sequence[str] = ("experiment",),
+    time_col: str = "exposed_at",
+) -> DataFrame:
+    """Daily always-valid p-values for the difference in a share (mixture SPRT).
+
+    Units are counted by exposure day and accumulated, so each day's row
+    reflects everything seen so far.  With the plug-in variance
+    V = p_c(1-p_c)/n_c + p_t(1-p_t)/n_t of the observed difference D and a
+    normal mixture of effects with standard deviation ``tau``, the mixture
+    likelihood ratio is
+
+        sqrt(V / (V + tau^2)) * exp(D^2 tau^2 / (2 V (V + tau^2)))
+
+    and the always-valid p-value is the running minimum of 1 / ratio
+    (Johari, Pekelis and Walsh, "Always valid inference", 2017).  Stopping
+    the first day it falls below ``alpha`` keeps the false-positive rate at
+    ``alpha`` however often the experiment is looked at.  The window per
+    group runs over one row per day, so its size is the number of days.
+    """
+    from pyspark.sql import Window
+
+    by = list(by)
+    u = dedupe_units(units).where(F.col(outcome).isNotNull())
+    daily = u.groupBy(*by, F.to_date(time_col).alias("day")).agg(*_arm_count_aggs(outcome))
+    w = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = daily.select(
+        *by,
+        "day",
+        *[F.sum(c).over(w).alias(c) for c in ("n_control", "n_treatment", "x_control", "x_treatment")],
+    )
+    p_c = F.try_divide(F.col("x_control").cast("double"), F.col("n_control"))
+    p_t = F.try_divide(F.col("x_treatment").cast("double"), F.col("n_treatment"))
+    stats = cum.select("*", p_c.alias("attach_control"), p_t.alias("attach_treatment"))
+    var = (
+        F.col("attach_control") * (F.lit(1.0) - F.col("attach_control")) / F.col("n_control")
+        + F.col("attach_treatment") * (F.lit(1.0) - F.col("attach_treatment")) / F.col("n_treatment")
+    )
+    diff = F.col("attach_treatment") - F.col("attach_control")
+    t2 = F.lit(tau * tau)
+    ratio = F.when(
+        var > 0, F.sqrt(var / (var + t2)) * F.exp(diff * diff * t2 / (F.lit(2.0) * var * (var + t2)))
+    )
+    stats = stats.select("*", ratio.alias("mixture_ratio"))
+    running = F.min(F.least(F.lit(1.0), F.lit(1.0) / F.col("mixture_ratio"))).over(w)
+    return stats.select(
+        *by,
+        "day",
+        F.col("n_control").cast("long").alias("n_control"),
+        F.col("n_treatment").cast("long").alias("n_treatment"),
+        "attach_control",
+        "attach_treatment",
+        "mixture_ratio",
+        F.coalesce(running, F.lit(1.0)).alias("always_valid_p"),
+    ).withColumn("significant", F.col("always_valid_p") < alpha)

@@ -284,3 +284,7 @@ def run_approx_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approx_attach_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_attach_baseline(affinity_table(spark, base_dir))
+
+
+def run_sequential_experiment_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.sequential_monitor(units(spark, base_dir))
