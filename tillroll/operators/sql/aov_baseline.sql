@@ -1,0 +1,4 @@
+, o AS (SELECT invoice_no, sum(CAST(round(line_revenue * 10000) AS BIGINT)) AS units FROM clean GROUP BY invoice_no)
+SELECT CAST(count(*) AS BIGINT) AS orders, sum(units) / 10000.0 / count(*) AS mean_order_value,
+       stddev_samp(units / 10000.0) AS sd_order_value
+FROM o

@@ -1,0 +1,15 @@
+, cm AS (SELECT DISTINCT customer_id, invoice_month FROM clean WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(invoice_month) AS cohort_month FROM cm GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month),
+active AS (
+    SELECT c.cohort_month, date_diff('month', c.cohort_month, m.invoice_month) AS months_since, count(*) AS active_customers
+    FROM cm m JOIN cohorts c USING (customer_id)
+    GROUP BY 1, 2
+),
+retention AS (
+SELECT a.cohort_month, CAST(s.cohort_customers AS BIGINT) AS cohort_customers, CAST(a.months_since AS BIGINT) AS months_since,
+       CAST(a.active_customers AS BIGINT) AS active_customers,
+       round(100.0 * a.active_customers / s.cohort_customers * 10) / 10 AS retention_rate_pct
+FROM active a JOIN sizes s USING (cohort_month)
+)
+SELECT * FROM retention WHERE months_since = 0 AND (retention_rate_pct IS NULL OR retention_rate_pct <> 100)

@@ -1,0 +1 @@
+SELECT * FROM clean WHERE customer_id IS NULL

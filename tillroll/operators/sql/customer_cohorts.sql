@@ -1,0 +1 @@
+SELECT customer_id, min(invoice_month) AS cohort_month FROM clean GROUP BY customer_id

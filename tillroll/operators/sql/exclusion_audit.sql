@@ -1,0 +1,19 @@
+, reasons(reason, ord) AS (
+    VALUES ('cancellation', 1), ('guest', 2), ('non_product', 3), ('bad_quantity', 4),
+           ('bad_price', 5), ('null_field', 6), ('kept', 7)
+),
+tagged AS (
+    SELECT CASE
+        WHEN is_cancellation THEN 'cancellation'
+        WHEN is_guest THEN 'guest'
+        WHEN is_non_product THEN 'non_product'
+        WHEN quantity <= 0 THEN 'bad_quantity'
+        WHEN unit_price <= 0 OR line_revenue <= 0 THEN 'bad_price'
+        WHEN NOT is_cancellation AND NOT is_guest AND NOT is_non_product
+             AND quantity > 0 AND unit_price > 0 AND line_revenue > 0 THEN 'kept'
+        ELSE 'null_field' END AS reason
+    FROM staged
+)
+SELECT r.reason, CAST(count(t.reason) AS BIGINT) AS rows
+FROM reasons r LEFT JOIN tagged t ON t.reason = r.reason
+GROUP BY r.reason

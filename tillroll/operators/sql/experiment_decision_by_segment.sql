@@ -1,0 +1,25 @@
+WITH units AS (SELECT DISTINCT * FROM ab_units),
+c AS (
+    SELECT experiment, segment, count(*) FILTER (WHERE arm = 'control' AND attached IS NOT NULL) AS n_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND attached IS NOT NULL) AS n_t,
+           count(*) FILTER (WHERE arm = 'control' AND attached) AS x_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND attached) AS x_t,
+           count(*) FILTER (WHERE arm = 'control' AND returned IS NOT NULL) AS g_n_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND returned IS NOT NULL) AS g_n_t,
+           count(*) FILTER (WHERE arm = 'control' AND returned) AS g_x_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND returned) AS g_x_t
+    FROM units GROUP BY experiment, segment
+),
+z AS (SELECT *, CASE WHEN n_c > 0 AND n_t > 0 AND ((x_c + x_t) / (n_c + n_t)) > 0 AND ((x_c + x_t) / (n_c + n_t)) < 1
+                THEN (x_t / n_t - x_c / n_c) / sqrt(((x_c + x_t) / (n_c + n_t)) * (1 - ((x_c + x_t) / (n_c + n_t))) * (1.0 / n_c + 1.0 / n_t)) END AS a_z, CASE WHEN g_n_c > 0 AND g_n_t > 0 AND ((g_x_c + g_x_t) / (g_n_c + g_n_t)) > 0 AND ((g_x_c + g_x_t) / (g_n_c + g_n_t)) < 1
+                THEN (g_x_t / g_n_t - g_x_c / g_n_c) / sqrt(((g_x_c + g_x_t) / (g_n_c + g_n_t)) * (1 - ((g_x_c + g_x_t) / (g_n_c + g_n_t))) * (1.0 / g_n_c + 1.0 / g_n_t)) END AS g_z FROM c),
+p AS (
+    SELECT *, CASE WHEN a_z >= 0 THEN (exp(-(a_z) * (a_z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(a_z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * 1.330274429)))))) ELSE 1.0 - (exp(-(a_z) * (a_z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(a_z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(a_z))) * 1.330274429)))))) END AS attach_p_value, CASE WHEN g_z >= 0 THEN (exp(-(g_z) * (g_z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(g_z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * 1.330274429)))))) ELSE 1.0 - (exp(-(g_z) * (g_z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(g_z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(g_z))) * 1.330274429)))))) END AS return_p_value,
+           CASE WHEN x_c / nullif(n_c, 0) <> 0 THEN (x_t / nullif(n_t, 0)) / (x_c / nullif(n_c, 0)) - 1 END AS attach_lift
+    FROM z
+)
+SELECT experiment, segment, attach_lift, attach_p_value, return_p_value,
+       CASE WHEN coalesce(attach_p_value < 0.05 AND attach_lift > 0, false)
+                 THEN CASE WHEN coalesce(return_p_value > 0.05, false) THEN 'SHIP' ELSE 'HOLD' END
+            ELSE 'DO NOT SHIP' END AS decision
+FROM p

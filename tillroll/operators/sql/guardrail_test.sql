@@ -1,0 +1,15 @@
+WITH units AS (SELECT DISTINCT * FROM ab_units),
+c AS (
+    SELECT experiment, count(*) FILTER (WHERE arm = 'control' AND returned IS NOT NULL) AS n_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND returned IS NOT NULL) AS n_t,
+           count(*) FILTER (WHERE arm = 'control' AND returned) AS x_c,
+           count(*) FILTER (WHERE arm = 'treatment' AND returned) AS x_t
+    FROM units GROUP BY experiment
+),
+z AS (SELECT *, CASE WHEN n_c > 0 AND n_t > 0 AND ((x_c + x_t) / (n_c + n_t)) > 0 AND ((x_c + x_t) / (n_c + n_t)) < 1
+                THEN (x_t / n_t - x_c / n_c) / sqrt(((x_c + x_t) / (n_c + n_t)) * (1 - ((x_c + x_t) / (n_c + n_t))) * (1.0 / n_c + 1.0 / n_t)) END AS z FROM c),
+p AS (SELECT *, CASE WHEN z >= 0 THEN (exp(-(z) * (z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(z))) * 1.330274429)))))) ELSE 1.0 - (exp(-(z) * (z) / 2.0) / sqrt(2 * pi()) * ((1.0 / (1.0 + 0.2316419 * abs(z))) * (0.319381530 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (-0.356563782 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (1.781477937 + (1.0 / (1.0 + 0.2316419 * abs(z))) * (-1.821255978 + (1.0 / (1.0 + 0.2316419 * abs(z))) * 1.330274429)))))) END AS p_value FROM z)
+SELECT experiment, CAST(n_c AS BIGINT) AS n_control, CAST(n_t AS BIGINT) AS n_treatment,
+       x_c / nullif(n_c, 0) AS p_control, x_t / nullif(n_t, 0) AS p_treatment, z, p_value,
+       p_value > 0.05 AS guardrail_ok
+FROM p

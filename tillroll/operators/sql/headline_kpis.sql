@@ -1,0 +1,5 @@
+SELECT round(sum(CAST(round(line_revenue * 10000) AS BIGINT)) / 10000.0 * 100) / 100 AS revenue,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       round(sum(CAST(round(line_revenue * 10000) AS BIGINT)) / 10000.0 / nullif(count(DISTINCT invoice_no), 0) * 100) / 100 AS avg_order_value
+FROM clean

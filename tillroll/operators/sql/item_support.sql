@@ -1,0 +1,5 @@
+, b AS (SELECT DISTINCT invoice_no, stock_code FROM clean),
+total AS (SELECT count(DISTINCT invoice_no) AS total_baskets FROM clean)
+SELECT stock_code, CAST(count(*) AS BIGINT) AS n_baskets, CAST(any_value(total_baskets) AS BIGINT) AS total_baskets
+FROM b CROSS JOIN total
+GROUP BY stock_code

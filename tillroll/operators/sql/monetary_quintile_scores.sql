@@ -1,0 +1,10 @@
+, rfm AS (
+    SELECT customer_id, round(sum(CAST(round(line_revenue * 10000) AS BIGINT)) / 10000.0 * 100) / 100 AS monetary
+    FROM clean GROUP BY customer_id
+),
+ranked AS (
+    SELECT customer_id, monetary, rank() OVER (ORDER BY monetary) - 1 AS below, count(*) OVER () AS n FROM rfm
+)
+SELECT customer_id, monetary,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE least(greatest(ceil(5.0 * below / (n - 1)), 1), 5) END AS INTEGER) AS m_score
+FROM ranked

@@ -1,0 +1,8 @@
+, cohorts AS (
+    SELECT customer_id, min(invoice_month) AS cohort_month FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT o.invoice_month, o.invoice_no, o.customer_id,
+       sum(CAST(round(o.line_revenue * 10000) AS BIGINT)) / 10000.0 AS order_revenue,
+       any_value(o.invoice_month = c.cohort_month) AS is_new_customer
+FROM clean o JOIN cohorts c USING (customer_id)
+GROUP BY o.invoice_month, o.invoice_no, o.customer_id

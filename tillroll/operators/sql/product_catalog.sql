@@ -1,0 +1,4 @@
+SELECT stock_code, min(description) AS description,
+       sum(CAST(round(unit_price * 10000) AS BIGINT)) / 10000.0 / count(*) AS avg_unit_price
+FROM clean
+GROUP BY stock_code

@@ -1,0 +1,5 @@
+, inv AS (SELECT DISTINCT invoice_no FROM staged WHERE invoice_no IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS invoices,
+       CAST(count(*) FILTER (WHERE upper(invoice_no) LIKE 'C%') AS BIGINT) AS cancelled_invoices,
+       count(*) FILTER (WHERE upper(invoice_no) LIKE 'C%') / nullif(count(*), 0) AS return_rate
+FROM inv

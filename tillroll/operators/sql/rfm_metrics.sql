@@ -1,0 +1,7 @@
+, snap AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS as_of FROM clean)
+SELECT customer_id,
+       CAST(date_diff('day', CAST(max(invoice_ts) AS DATE), CAST(any_value(as_of) AS DATE)) AS BIGINT) AS recency_days,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+       round(sum(CAST(round(line_revenue * 10000) AS BIGINT)) / 10000.0 * 100) / 100 AS monetary
+FROM clean CROSS JOIN snap
+GROUP BY customer_id
