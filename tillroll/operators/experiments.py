@@ -40,6 +40,19 @@ def salted_bucket(unit: Column, salt: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").cast("double") / F.lit(float(2**32))
 
 
+def salted_bucket_below(unit: Column, salt: Column, share: Column) -> Column:
+    """``salted_bucket(unit, salt) < share`` without parsing the digest as a number.
+
+    The bucket is the first 8 hex digits over 2^32, so it is below ``share``
+    exactly when those digits, as fixed-width lower-case hex, sort before the
+    hex of ``ceil(share * 2^32)``.
+    """
+    digest8 = F.substring(F.md5(F.concat(salt, unit.cast("string"))), 1, 8)
+    bound = F.ceil(share * F.lit(float(2**32)))
+    bound_hex = F.lpad(F.lower(F.hex(bound)), 8, "0")
+    return F.when(bound >= F.lit(2**32), F.lit(True)).when(bound <= 0, F.lit(False)).otherwise(digest8 < bound_hex)
+
+
 def assign_arms(units: DataFrame, unit: str = "unit_id", salt: str = "fbt-next", treatment_share: float = 0.5) -> DataFrame:
     """Stable salted split of distinct units into control and treatment.
 
@@ -324,11 +337,11 @@ def _split_tests(units: DataFrame, outcome: str, splits: int, rel_lift: float, b
     s = F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split")
     expanded = u.select("*", s)
     s_text = F.col("split").cast("string")
-    treated = salted_bucket(F.col("unit_id"), F.concat(F.lit("aa"), s_text, F.lit(":"))) < 0.5
+    treated = salted_bucket_below(F.col("unit_id"), F.concat(F.lit("aa"), s_text, F.lit(":")), F.lit(0.5))
     y = F.col("_y") == 1
     if rel_lift:
         share = F.col("_p0") * F.lit(rel_lift) / (F.lit(1.0) - F.col("_p0"))
-        converted = salted_bucket(F.col("unit_id"), F.concat(F.lit("pw"), s_text, F.lit(":"))) < share
+        converted = salted_bucket_below(F.col("unit_id"), F.concat(F.lit("pw"), s_text, F.lit(":")), share)
         y = y | (treated & converted)
     counts = expanded.groupBy(*by, "split").agg(
         F.count_if(~treated).alias("n_c"),
