@@ -41,10 +41,13 @@ def value_ranks(values: DataFrame, key: str, ranges: int | None = None) -> DataF
         probs = [i / ranges for i in range(1, ranges)]
         raw = counts.select(F.col(key).cast("double").alias("_v")).approxQuantile("_v", probs, 1.0 / (4 * ranges))
         bounds = sorted(set(b for b in raw if b is not None))
-    splits = [float("-inf"), *bounds, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_range", handleInvalid="keep").transform(
-        counts.withColumn("_v", F.col(key).cast("double"))
-    )
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_range", handleInvalid="keep").transform(
+            counts.withColumn("_v", F.col(key).cast("double"))
+        )
+    else:
+        bucketed = counts.withColumn("_range", F.lit(0.0))
     # One row per range: its total and the total of all earlier ranges.
     per_range = bucketed.groupBy("_range").agg(F.sum("_cnt").alias("_range_total"))
     offsets = per_range.select(
