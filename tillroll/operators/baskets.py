@@ -24,18 +24,49 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.select("invoice_no", "stock_code").distinct()
 
 
+def basket_items(lines: DataFrame) -> DataFrame:
+    """One row per (invoice, product) with the line statistics the product marts need.
+
+    Support, labels, mean prices, the basket total and the pairs are all
+    derived from this one aggregate, so the lines are scanned and shuffled
+    once per job.
+    """
+    return lines.groupBy("invoice_no", "stock_code").agg(
+        F.min("description").alias("_desc"),
+        F.sum(money_units(F.col("unit_price"))).alias("_price_units"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+
+
+def product_stats(items: DataFrame) -> DataFrame:
+    """Per product: baskets holding it, smallest label and unweighted mean line price."""
+    return items.groupBy("stock_code").agg(
+        F.count(F.lit(1)).cast("long").alias("n_baskets"),
+        F.min("_desc").alias("description"),
+        (sum_units(F.col("_price_units")) / F.sum("_lines")).alias("avg_unit_price"),
+    )
+
+
 def basket_total(lines: DataFrame) -> DataFrame:
     """One row: ``total_baskets``, the number of distinct invoices."""
     return lines.agg(F.count_distinct("invoice_no").cast("long").alias("total_baskets"))
 
 
+def _total_from_items(items: DataFrame) -> DataFrame:
+    return items.agg(F.count_distinct("invoice_no").cast("long").alias("total_baskets"))
+
+
 def item_support(lines: DataFrame) -> DataFrame:
     """Baskets holding each product, with the total basket count on every row.
 
     The total is a one-row aggregate, attached by a broadcast cross join.
     """
-    per_item = baskets(lines).groupBy("stock_code").agg(F.count(F.lit(1)).cast("long").alias("n_baskets"))
-    return per_item.crossJoin(F.broadcast(basket_total(lines))).select("stock_code", "n_baskets", "total_baskets")
+    items = basket_items(lines)
+    return (
+        product_stats(items)
+        .crossJoin(F.broadcast(_total_from_items(items)))
+        .select("stock_code", "n_baskets", "total_baskets")
+    )
 
 
 def product_catalog(lines: DataFrame) -> DataFrame:
@@ -44,26 +75,21 @@ def product_catalog(lines: DataFrame) -> DataFrame:
     The mean is an exact fixed-point sum over the line count, so it does not
     depend on row order.
     """
-    return lines.groupBy("stock_code").agg(
-        F.min("description").alias("description"),
-        (sum_units(money_units(F.col("unit_price"))) / F.count(F.lit(1))).alias("avg_unit_price"),
-    )
+    return product_stats(basket_items(lines)).select("stock_code", "description", "avg_unit_price")
 
 
-def _frequent_basket_items(lines: DataFrame, min_baskets: int) -> DataFrame:
+def _frequent_items(items: DataFrame, stats: DataFrame, min_baskets: int) -> DataFrame:
     """Basket items whose product is in at least ``min_baskets`` baskets.
 
     A pair can never be in more baskets than either of its items, so items
     below the threshold cannot be part of a kept pair (Agrawal and Srikant,
     1994); dropping them first loses nothing.
     """
-    items = baskets(lines)
+    pairs_input = items.select("invoice_no", "stock_code")
     if min_baskets <= 1:
-        return items
-    frequent = (
-        items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets).select("stock_code")
-    )
-    return items.join(frequent, "stock_code", "left_semi")
+        return pairs_input
+    frequent = stats.where(F.col("n_baskets") >= min_baskets).select("stock_code")
+    return pairs_input.join(frequent, "stock_code", "left_semi")
 
 
 def basket_pairs(items: DataFrame, chunk_items: int = PAIR_CHUNK_ITEMS, carry: str | None = None) -> DataFrame:
@@ -118,7 +144,16 @@ def pair_counts(lines: DataFrame, min_pair_baskets: int = 25, chunk_items: int =
     a basket counts, however large the basket (see ``basket_pairs`` for how
     large baskets are split across tasks).
     """
-    pairs = basket_pairs(_frequent_basket_items(lines, min_pair_baskets), chunk_items)
+    return pairs_from_items(basket_items(lines), min_pair_baskets, chunk_items)
+
+
+def pairs_from_items(items: DataFrame, min_pair_baskets: int = 25, chunk_items: int = PAIR_CHUNK_ITEMS) -> DataFrame:
+    """``pair_counts`` from the per-(invoice, product) table of ``basket_items``."""
+    return _pair_counts(items, product_stats(items), min_pair_baskets, chunk_items)
+
+
+def _pair_counts(items: DataFrame, stats: DataFrame, min_pair_baskets: int, chunk_items: int = PAIR_CHUNK_ITEMS) -> DataFrame:
+    pairs = basket_pairs(_frequent_items(items, stats, min_pair_baskets), chunk_items)
     return (
         pairs.groupBy("antecedent", "consequent")
         .agg(F.count(F.lit(1)).cast("long").alias("pair_baskets"))
@@ -126,27 +161,33 @@ def pair_counts(lines: DataFrame, min_pair_baskets: int = 25, chunk_items: int =
     )
 
 
-def product_affinity(
-    lines: DataFrame,
-    min_pair_baskets: int = 25,
-    min_lift: float = 1.0,
-    pairs: DataFrame | None = None,
-) -> DataFrame:
+def product_affinity(lines: DataFrame, min_pair_baskets: int = 25, min_lift: float = 1.0) -> DataFrame:
     """Association rules with support, confidence and lift, kept when rounded lift > ``min_lift``.
 
     support = n_ac/N (4 places), confidence = n_ac/n_a (3 places),
     lift = (n_ac/n_a)/(n_c/N) (2 places); the threshold applies to the
-    rounded lift, so 1.004 is dropped.  The per-product lookups are joins on
-    product-level tables that AQE broadcasts when they are small.
+    rounded lift, so 1.004 is dropped.
     """
-    pairs = pairs if pairs is not None else pair_counts(lines, min_pair_baskets)
-    support = item_support(lines)
-    catalog = product_catalog(lines)
-    n_a = support.select(F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"), "total_baskets")
-    n_c = support.select(F.col("stock_code").alias("consequent"), F.col("n_baskets").alias("n_c"))
-    desc_a = catalog.select(F.col("stock_code").alias("antecedent"), F.col("description").alias("antecedent_desc"))
-    desc_c = catalog.select(F.col("stock_code").alias("consequent"), F.col("description").alias("consequent_desc"))
-    joined = pairs.join(n_a, "antecedent").join(n_c, "consequent").join(desc_a, "antecedent").join(desc_c, "consequent")
+    return affinity_from_items(basket_items(lines), min_pair_baskets, min_lift)
+
+
+def affinity_from_items(items: DataFrame, min_pair_baskets: int = 25, min_lift: float = 1.0) -> DataFrame:
+    """``product_affinity`` from the per-(invoice, product) table of ``basket_items``.
+
+    The items table is read by several branches (product statistics, basket
+    total, pairs); callers running at scale pass a stored copy so the lines
+    are scanned once.  The per-product lookups are joins on a product-level
+    table that AQE broadcasts when it is small.
+    """
+    stats = product_stats(items)
+    pairs = _pair_counts(items, stats, min_pair_baskets)
+    side_a = stats.select(
+        F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"), F.col("description").alias("antecedent_desc")
+    )
+    side_c = stats.select(
+        F.col("stock_code").alias("consequent"), F.col("n_baskets").alias("n_c"), F.col("description").alias("consequent_desc")
+    )
+    joined = pairs.join(side_a, "antecedent").join(side_c, "consequent").crossJoin(F.broadcast(_total_from_items(items)))
     n_ac = F.col("pair_baskets").cast("double")
     confidence = n_ac / F.col("n_a")
     lift = round_half_away(confidence / (F.col("n_c").cast("double") / F.col("total_baskets")), 2)
@@ -216,17 +257,19 @@ def missed_baskets(lines: DataFrame, affinity: DataFrame, min_lift: float = 3.0)
     )
 
 
-def crosssell_opportunity(lines: DataFrame, affinity: DataFrame, min_lift: float = 3.0) -> DataFrame:
+def crosssell_opportunity(lines: DataFrame, affinity: DataFrame, min_lift: float = 3.0, items: DataFrame | None = None) -> DataFrame:
     """Per consequent: missed baskets, mean lift over them, and a gross revenue ceiling.
 
     A rule misses exactly n_a - n_ac baskets (those holding a but not c), so
     the missed baskets need not be listed: each rule contributes that count,
     and the mean lift is weighted by it.  This holds because ``affinity`` is
-    built from the same ``lines``; ``crosssell_from_missed`` aggregates an
+    built from the same ``lines`` (``items``, if given, is their
+    ``basket_items``); ``crosssell_from_missed`` aggregates an
     explicit missed-basket table instead.  Lift carries two decimals, so the
     weighted mean is computed exactly in hundredths.
     """
-    support = item_support(lines).select(F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"))
+    stats = product_stats(items if items is not None else basket_items(lines))
+    support = stats.select(F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"))
     rules = strong_rules(affinity, min_lift).join(support, "antecedent")
     weighted = rules.select(
         "consequent",
@@ -237,7 +280,7 @@ def crosssell_opportunity(lines: DataFrame, affinity: DataFrame, min_lift: float
         F.sum("_missed").alias("missed_baskets"),
         F.sum(F.col("_missed") * F.col("_lift_c")).alias("_lift_sum_c"),
     )
-    return _opportunity(per_product, lines)
+    return _opportunity(per_product, stats)
 
 
 def crosssell_from_missed(missed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -246,11 +289,11 @@ def crosssell_from_missed(missed: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("missed_baskets"),
         F.sum(F.round(F.col("lift") * 100).cast("long")).alias("_lift_sum_c"),
     )
-    return _opportunity(per_product, lines)
+    return _opportunity(per_product, product_stats(basket_items(lines)))
 
 
-def _opportunity(per_product: DataFrame, lines: DataFrame) -> DataFrame:
-    catalog = product_catalog(lines).select(
+def _opportunity(per_product: DataFrame, stats: DataFrame) -> DataFrame:
+    catalog = stats.select(
         F.col("stock_code").alias("consequent"), "description", "avg_unit_price"
     )
     missed = F.col("missed_baskets")

@@ -90,12 +90,18 @@ def run_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.product_catalog(clean_lines(spark, base_dir))
 
 
+def basket_item_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored per-(invoice, product) table; the product marts read it several times."""
+    return stored(baskets.basket_items(clean_lines(spark, base_dir)))
+
+
 def run_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return baskets.pair_counts(clean_lines(spark, base_dir), MIN_PAIR_BASKETS)
+    return baskets.pairs_from_items(basket_item_table(spark, base_dir), MIN_PAIR_BASKETS)
 
 
-def affinity_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return baskets.product_affinity(clean_lines(spark, base_dir), MIN_PAIR_BASKETS)
+def affinity_table(spark: SparkSession, base_dir: str, items: DataFrame | None = None) -> DataFrame:
+    items = items if items is not None else basket_item_table(spark, base_dir)
+    return baskets.affinity_from_items(items, MIN_PAIR_BASKETS)
 
 
 def run_product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,13 +113,14 @@ def run_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_missed_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = clean_lines(spark, base_dir)
-    return baskets.missed_baskets(lines, stored(affinity_table(spark, base_dir)))
+    items = basket_item_table(spark, base_dir)
+    return baskets.missed_baskets(items, stored(affinity_table(spark, base_dir, items)))
 
 
 def opportunity_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = clean_lines(spark, base_dir)
-    return baskets.crosssell_opportunity(lines, stored(affinity_table(spark, base_dir)))
+    items = basket_item_table(spark, base_dir)
+    affinity = stored(affinity_table(spark, base_dir, items))
+    return baskets.crosssell_opportunity(None, affinity, items=items)
 
 
 def run_crosssell_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,7 +226,8 @@ def run_experiment_duration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = clean_lines(spark, base_dir)
-    recs = stored(baskets.recommendations(baskets.product_affinity(lines, MIN_PAIR_BASKETS)))
+    items = stored(baskets.basket_items(lines))
+    recs = stored(baskets.recommendations(baskets.affinity_from_items(items, MIN_PAIR_BASKETS)))
     return experiments.attach_outcomes(lines, recs)
 
 
@@ -234,7 +242,8 @@ def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     split = F.lit(BACKTEST_SPLIT).cast("timestamp_ntz")
     fit = lines.where(F.col("invoice_ts") < split)
     test = lines.where(F.col("invoice_ts") >= split)
-    recs = stored(baskets.recommendations(baskets.product_affinity(fit, MIN_PAIR_BASKETS)))
+    items = stored(baskets.basket_items(fit))
+    recs = stored(baskets.recommendations(baskets.affinity_from_items(items, MIN_PAIR_BASKETS)))
     return experiments.attach_rate_by_month(test, recs)
 
 
