@@ -321,6 +321,14 @@ def sample_size_mean(
     return with_rho.select(*by, "cuped_rho", "mean_value", "sd_value", t_test_sample_size_udf(d).alias("n_per_arm"))
 
 
+def _parallelism(spark) -> int:
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        configured = 200
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def _split_tests(units: DataFrame, outcome: str, splits: int, rel_lift: float, by: Sequence[str]) -> DataFrame:
     """Per (group, split): re-split units by salted hash and run the proportion test.
 
@@ -334,6 +342,10 @@ def _split_tests(units: DataFrame, outcome: str, splits: int, rel_lift: float, b
         u = u.join(broadcast_if_small(p0), by) if by else u.crossJoin(F.broadcast(p0))
     else:
         u = u.withColumn("_p0", F.lit(None).cast("double"))
+    # Each unit row becomes ``splits`` rows; spread the units over all task
+    # slots first, since AQE would otherwise coalesce a small unit table into
+    # one partition and the multiplied work would run in a single task.
+    u = u.repartition(_parallelism(units.sparkSession), "unit_id")
     s = F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split")
     expanded = u.select("*", s)
     s_text = F.col("split").cast("string")
@@ -343,12 +355,15 @@ def _split_tests(units: DataFrame, outcome: str, splits: int, rel_lift: float, b
         share = F.col("_p0") * F.lit(rel_lift) / (F.lit(1.0) - F.col("_p0"))
         converted = salted_bucket_below(F.col("unit_id"), F.concat(F.lit("pw"), s_text, F.lit(":")), share)
         y = y | (treated & converted)
-    counts = expanded.groupBy(*by, "split").agg(
-        F.count_if(~treated).alias("n_c"),
-        F.count_if(treated).alias("n_t"),
-        F.count_if(~treated & y).alias("x_c"),
-        F.count_if(treated & y).alias("x_t"),
-    )
+    # Each hash is computed once per (unit, split) in a projection; the
+    # counts then only read the two flags.
+    flagged = expanded.select(*by, "split", treated.cast("int").alias("_t"), y.cast("int").alias("_yy"))
+    counts = flagged.groupBy(*by, "split").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_t").alias("n_t"),
+        F.sum("_yy").alias("_x"),
+        F.sum(F.col("_t") * F.col("_yy")).alias("x_t"),
+    ).select(*by, "split", (F.col("_n") - F.col("n_t")).alias("n_c"), "n_t", (F.col("_x") - F.col("x_t")).alias("x_c"), "x_t")
     z = pooled_z(F.col("x_c"), F.col("n_c"), F.col("x_t"), F.col("n_t"))
     return counts.select(*by, "split", normal_upper_tail(z).alias("p_value"))
 
