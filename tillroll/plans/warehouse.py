@@ -148,8 +148,16 @@ def export_extracts(spark: SparkSession, marts: dict[str, DataFrame], out_dir: s
     after the sort.  Extracts bounded by construction (row limits, one row
     per month or segment) are written as a single file; the per-customer and
     per-product extracts are written as ordered part files of a range-sorted
-    output, so no single task writes an unbounded table.
+    output, so no single task writes an unbounded table.  Writing into a
+    folder that holds one of the exported marts is refused, since the
+    overwrite would delete the files being read.
     """
+    targets = {os.path.normpath(os.path.join(out_dir, name)) for name, *_ in EXTRACTS}
+    sources = set()
+    for df in {source: marts[source] for _, source, _, _ in EXTRACTS}.values():
+        sources.update(os.path.normpath(f.replace("file://", "").replace("file:", "")).rsplit("/part-", 1)[0] for f in df.inputFiles())
+    if targets & sources:
+        raise ValueError("extracts would overwrite a table they are read from; choose another folder")
     results = []
     for name, source, order, limit in EXTRACTS:
         df = _sorted(marts[source], order)
