@@ -34,29 +34,13 @@ def order_units(lines: DataFrame) -> DataFrame:
     )
 
 
-def _orders_with_cohort(lines: DataFrame) -> DataFrame:
-    """Orders with ``is_new_customer``; the join runs on aggregates only.
-
-    The cohort side has one row per customer; AQE broadcasts it when its
-    measured size is small and splits a skewed customer's partition otherwise.
-    """
-    cohorts = customer_cohorts(lines.where(F.col("customer_id").isNotNull()))
-    return order_units(lines).join(cohorts, "customer_id").select(
-        "invoice_month",
-        "invoice_no",
-        "customer_id",
-        "order_units",
-        (F.col("invoice_month") == F.col("cohort_month")).alias("is_new_customer"),
-    )
-
-
 def order_totals(lines: DataFrame) -> DataFrame:
     """Revenue per (month, invoice, customer) and whether it fell in the cohort month.
 
     ``is_new_customer`` holds for every order in the customer's cohort month,
     not only the first.  Lines without a customer id are left out.
     """
-    return _orders_with_cohort(lines).select(
+    return orders_with_cohort(order_units(lines)).select(
         "invoice_month",
         "invoice_no",
         "customer_id",
@@ -67,7 +51,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def revenue_kpis(lines: DataFrame) -> DataFrame:
     """Monthly revenue, orders, active/new/returning customers and AOV."""
-    return kpis_from_orders(_orders_with_cohort(lines))
+    return kpis_from_orders(orders_with_cohort(order_units(lines)))
 
 
 def kpis_from_orders(orders: DataFrame) -> DataFrame:
@@ -108,10 +92,17 @@ def kpis_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_cohort(order_units: DataFrame) -> DataFrame:
-    """Flag orders (month, invoice, customer, order_units) placed in the customer's cohort month."""
-    cohorts = order_units.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
-    return order_units.join(cohorts, "customer_id").select(
+def orders_with_cohort(orders: DataFrame) -> DataFrame:
+    """Flag orders (month, invoice, customer, order_units) placed in the customer's cohort month.
+
+    The cohort month is the minimum over the customer's orders, which equals
+    the minimum over their lines, so the lines are scanned once: both sides
+    reuse the same order aggregate.  The cohort side has one row per
+    customer; AQE broadcasts it when its measured size is small and splits a
+    skewed customer's partition otherwise.
+    """
+    cohorts = orders.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
+    return orders.join(cohorts, "customer_id").select(
         "invoice_month",
         "invoice_no",
         "customer_id",
