@@ -138,3 +138,51 @@ def test_sequential_monitor_is_monotone(spark, sf_mid):
             assert p <= last[r["experiment"]] + 1e-15
         last[r["experiment"]] = p
     assert not math.isnan(p)
+
+
+def test_attach_rate_by_segment_matches_brute_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    d = dt.date
+    # (invoice, stock_code, customer, month); history covers both periods.
+    rows = [
+        ("h1", "A", 1, d(2023, 11, 1)),  # customer 1 is returning in 2024
+        ("t1", "A", 1, d(2024, 1, 1)),
+        ("t1", "B", 1, d(2024, 1, 1)),
+        ("t1", "B", 1, d(2024, 1, 1)),  # repeated line counts once
+        ("t2", "A", 2, d(2024, 1, 1)),  # customer 2 new in Jan, no hit
+        ("t3", "C", 2, d(2024, 2, 1)),  # returning by Feb; C has recs, D absent
+        ("t4", "C", 3, d(2024, 2, 1)),
+        ("t4", "D", 3, d(2024, 2, 1)),  # new customer with a hit
+        ("t5", "Z", 4, d(2024, 2, 1)),  # no recommended product: not eligible
+    ]
+    recs = {"A": ["B"], "B": ["A"], "C": ["D", "A"]}
+    history = spark.createDataFrame(rows, "invoice_no string, stock_code string, customer_id bigint, invoice_month date")
+    test = history.where(F.col("invoice_month") >= d(2024, 1, 1))
+    rec_df = spark.createDataFrame([(p, r) for p, rs in recs.items() for r in rs], "product string, recommended string")
+    got = {
+        (r["invoice_month"], r["segment"]): (r["eligible_orders"], r["attached_orders"], r["attach_rate"])
+        for r in experiments.attach_rate_by_segment(history, test, rec_df).collect()
+    }
+
+    cohort = {}
+    for _, _, c, m in rows:
+        cohort[c] = min(cohort.get(c, m), m)
+    baskets = defaultdict(set)
+    meta = {}
+    for inv, code, c, m in rows:
+        if m >= d(2024, 1, 1):
+            baskets[inv].add(code)
+            meta[inv] = (m, c)
+    want = defaultdict(lambda: [0, 0])
+    for inv, items in baskets.items():
+        if not items & recs.keys():
+            continue
+        m, c = meta[inv]
+        key = (m, "new" if cohort[c] == m else "returning")
+        want[key][0] += 1
+        want[key][1] += any(r in items for p in items for r in recs.get(p, []))
+    want = {k: (e, a, round(a / e, 4)) for k, (e, a) in want.items()}
+    assert got == want
+    assert got[(d(2024, 2, 1), "new")] == (1, 1, 1.0)

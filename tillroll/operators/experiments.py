@@ -484,8 +484,8 @@ def experiment_duration(lines: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def attach_outcomes(lines: DataFrame, recs: DataFrame) -> DataFrame:
-    """Per eligible order: does the basket also hold a product recommended for one it holds?
+def _order_outcomes(lines: DataFrame, recs: DataFrame) -> DataFrame:
+    """Per eligible order: ``invoice_no``, ``eligible_products`` and ``attached``.
 
     An order is eligible when its basket holds a product that has
     recommendations.  Baskets are joined to the recommendation table
@@ -500,21 +500,22 @@ def attach_outcomes(lines: DataFrame, recs: DataFrame) -> DataFrame:
     )
     candidates = items.join(rec_pairs, "stock_code").select("invoice_no", F.col("recommended").alias("stock_code")).distinct()
     hits = candidates.join(items, ["invoice_no", "stock_code"], "left_semi").select("invoice_no").distinct()
+    return eligible.join(hits.withColumn("attached", F.lit(True)), "invoice_no", "left").select(
+        "invoice_no", "eligible_products", F.coalesce(F.col("attached"), F.lit(False)).alias("attached")
+    )
+
+
+def attach_outcomes(lines: DataFrame, recs: DataFrame) -> DataFrame:
+    """Per eligible order: does the basket also hold a product recommended for one it holds?"""
     customers = lines.groupBy("invoice_no").agg(F.min("customer_id").alias("customer_id"))
-    return (
-        eligible.join(customers, "invoice_no")
-        .join(hits.withColumn("attached", F.lit(True)), "invoice_no", "left")
-        .select("invoice_no", "customer_id", "eligible_products", F.coalesce(F.col("attached"), F.lit(False)).alias("attached"))
+    return _order_outcomes(lines, recs).join(customers, "invoice_no").select(
+        "invoice_no", "customer_id", "eligible_products", "attached"
     )
 
 
-def attach_rate_by_month(lines: DataFrame, recs: DataFrame) -> DataFrame:
-    """Monthly eligible orders, attached orders and attach rate (4 places)."""
-    outcomes = attach_outcomes(lines, recs)
-    months = lines.groupBy("invoice_no").agg(F.min("invoice_month").alias("invoice_month"))
+def _attach_rates(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        outcomes.join(months, "invoice_no")
-        .groupBy("invoice_month")
+        outcomes.groupBy(*by)
         .agg(
             F.count(F.lit(1)).cast("long").alias("eligible_orders"),
             F.count_if("attached").cast("long").alias("attached_orders"),
@@ -523,6 +524,38 @@ def attach_rate_by_month(lines: DataFrame, recs: DataFrame) -> DataFrame:
     )
 
 
+def attach_rate_by_month(lines: DataFrame, recs: DataFrame) -> DataFrame:
+    """Monthly eligible orders, attached orders and attach rate (4 places)."""
+    months = lines.groupBy("invoice_no").agg(F.min("invoice_month").alias("invoice_month"))
+    return _attach_rates(_order_outcomes(lines, recs).join(months, "invoice_no"), ["invoice_month"])
+
+
+def attach_rate_by_segment(history: DataFrame, lines: DataFrame, recs: DataFrame) -> DataFrame:
+    """Monthly attach rate of the orders in ``lines``, split into new and returning customers.
+
+    An order is ``new`` when it falls in its customer's cohort month, the
+    first month with a clean sale anywhere in ``history`` (which must cover
+    ``lines``), and ``returning`` otherwise.  A recommendation lift that only
+    shows among returning customers says the module works on people who
+    already know the range, which changes how it should be rolled out.
+
+    Each order's month and customer come from one aggregate of its lines;
+    the cohort side holds one row per customer, so AQE broadcasts it while
+    it is small and splits a heavy customer's partition when it is not.
+    """
+    cohorts = history.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
+    orders = lines.groupBy("invoice_no").agg(
+        F.min("invoice_month").alias("invoice_month"),
+        F.min("customer_id").alias("customer_id"),
+    )
+    segmented = orders.join(cohorts, "customer_id", "left").select(
+        "invoice_no",
+        "invoice_month",
+        F.when(F.col("invoice_month") == F.col("cohort_month"), F.lit("new")).otherwise(F.lit("returning")).alias("segment"),
+    )
+    return _attach_rates(_order_outcomes(lines, recs).join(segmented, "invoice_no"), ["invoice_month", "segment"])
+
+
 def sequential_monitor(
     units: DataFrame,
     outcome: str = "attached",

@@ -235,18 +235,29 @@ def run_attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 BACKTEST_SPLIT = "2024-01-01"
 
 
-def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+def _backtest_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Recommendations fitted on lines before the split date; the lines from it on."""
     from pyspark.sql import functions as F
 
-    lines = clean_lines(spark, base_dir)
     split = F.lit(BACKTEST_SPLIT).cast("timestamp_ntz")
     fit = lines.where(F.col("invoice_ts") < split)
     test = lines.where(F.col("invoice_ts") >= split)
     items = stored(baskets.basket_items(fit))
     recs = stored(baskets.recommendations(baskets.affinity_from_items(items, MIN_PAIR_BASKETS)))
+    return recs, test
+
+
+def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    recs, test = _backtest_split(clean_lines(spark, base_dir))
     return experiments.attach_rate_by_month(test, recs)
 
 
+def run_attach_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = clean_lines(spark, base_dir)
+    recs, test = _backtest_split(lines)
+    return experiments.attach_rate_by_segment(lines, test, recs)
+
+
 def run_check_line_customer_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_not_null(clean_lines(spark, base_dir), "customer_id")
 
