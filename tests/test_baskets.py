@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,3 +79,37 @@ def test_recommendations_rank_and_limit(spark):
     recs = baskets.recommendations(baskets.product_affinity(lines, 1, min_lift=0.0), k=2)
     per_product = recs.groupBy("product").agg(F.max("rec_rank").alias("m"), F.count("*").alias("c")).collect()
     assert all(r["m"] == r["c"] <= 2 for r in per_product)
+
+
+def test_product_group_affinity_matches_brute_force(spark):
+    group_of = {"A1": "bags", "A2": "bags", "K1": "kitchen", "G1": "garden"}
+    catalog = spark.createDataFrame(list(group_of.items()), "stock_code string, product_group string")
+    # "a2" is a lower-case form of a catalogued code; "X9" is not in the catalog.
+    basket_map = {
+        "i1": ["A1", "K1"],
+        "i2": ["a2", "K1", "A1"],
+        "i3": ["A1", "G1", "X9"],
+        "i4": ["K1", "G1"],
+        "i5": ["X9"],
+        "i6": ["A2", "K1"],
+    }
+    got = {
+        (r["antecedent_group"], r["consequent_group"]): (r["pair_baskets"], r["support"], r["confidence"], r["lift"])
+        for r in baskets.product_group_affinity(lines_from(spark, basket_map), catalog, min_pair_baskets=1, min_lift=0.0).collect()
+    }
+
+    groups = {inv: {group_of.get(code.upper(), "unlisted") for code in items} for inv, items in basket_map.items()}
+    n = len(groups)
+    support = Counter(g for gs in groups.values() for g in gs)
+    pairs = Counter(p for gs in groups.values() for p in itertools.combinations(sorted(gs), 2))
+
+    def half_away(x, places):
+        scale = 10**places
+        return math.copysign(math.floor(abs(x) * scale + 0.5), x) / scale
+
+    want = {}
+    for (a, c), n_ac in pairs.items():
+        conf = n_ac / support[a]
+        want[(a, c)] = (n_ac, half_away(n_ac / n, 4), half_away(conf, 3), half_away(conf / (support[c] / n), 2))
+    assert got == want
+    assert got[("bags", "kitchen")][0] == 3

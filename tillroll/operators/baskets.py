@@ -203,6 +203,42 @@ def affinity_from_items(items: DataFrame, min_pair_baskets: int = 25, min_lift:
     ).where(F.col("lift") > min_lift)
 
 
+def product_group_affinity(
+    lines: DataFrame, catalog: DataFrame, min_pair_baskets: int = 25, min_lift: float = 1.0
+) -> DataFrame:
+    """Association rules between merchandise groups instead of single codes.
+
+    Single codes are often too sparse to pass the pair threshold, while a
+    merchandising view asks which ranges sell together.  Each line takes the
+    product group of its code from ``catalog`` (matched case-insensitively,
+    as lines may carry a lower-case code); a code missing from the catalog
+    falls in the group ``unlisted``, so every basket still counts in N.  A
+    basket's items are then its distinct groups, and support, confidence and
+    lift follow the product rules exactly.
+
+    The catalog is a fixed product list; it is broadcast only after its row
+    count is checked, and joined by a shuffle otherwise.
+    """
+    from ..sources.tables import broadcast_if_small
+
+    groups = catalog.groupBy(F.upper("stock_code").alias("_code")).agg(F.min("product_group").alias("_group"))
+    grouped = lines.join(broadcast_if_small(groups), F.upper(lines["stock_code"]) == F.col("_code"), "left").select(
+        "invoice_no",
+        F.coalesce(F.col("_group"), F.lit("unlisted")).alias("stock_code"),
+        F.coalesce(F.col("_group"), F.lit("unlisted")).alias("description"),
+        "unit_price",
+    )
+    rules = affinity_from_items(basket_items(grouped), min_pair_baskets, min_lift)
+    return rules.select(
+        F.col("antecedent").alias("antecedent_group"),
+        F.col("consequent").alias("consequent_group"),
+        "pair_baskets",
+        "support",
+        "confidence",
+        "lift",
+    )
+
+
 def recommendations(affinity: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` complements per product from affinity pairs in both directions.
 

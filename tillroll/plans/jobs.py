@@ -108,6 +108,11 @@ def run_product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     return affinity_table(spark, base_dir)
 
 
+def run_product_group_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    catalog = read_table(spark, base_dir, "stock_catalog").select("stock_code", "product_group")
+    return baskets.product_group_affinity(clean_lines(spark, base_dir), catalog, MIN_PAIR_BASKETS)
+
+
 def run_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.recommendations(affinity_table(spark, base_dir))
 
