@@ -111,6 +111,47 @@ def orders_with_cohort(orders: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_kpis(staged: DataFrame) -> DataFrame:
+    """Monthly gross sales, value cancelled, net revenue and the cancelled share.
+
+    The fact table keeps gross revenue, which overstates sales.  A
+    cancellation's invoice number never matches the invoice it reverses, so
+    netting cannot be done per order; instead cancellations are netted in
+    the month they land.  A cancellation counts when it is a product line of
+    a known customer with a negative quantity and a positive price; its
+    value is ``-quantity * unit_price``.  Sales are the valid sales of the
+    fact table.  One pass over the staged lines with conditional sums in
+    exact money units; the shuffle carries one partial row per month per
+    task.
+    """
+    from .staging import valid_sale_predicate
+
+    sale = F.coalesce(valid_sale_predicate(), F.lit(False))
+    cancelled = F.coalesce(
+        F.col("is_cancellation")
+        & ~F.col("is_guest")
+        & ~F.col("is_non_product")
+        & (F.col("quantity") < 0)
+        & (F.col("unit_price") > 0),
+        F.lit(False),
+    )
+    monthly = (
+        staged.where(sale | cancelled)
+        .groupBy(F.trunc(F.col("invoice_ts").cast("date"), "month").alias("invoice_month"))
+        .agg(
+            F.sum(F.when(sale, money_units(F.col("line_revenue"))).otherwise(F.lit(0))).alias("gross_units"),
+            F.sum(F.when(cancelled, money_units(-F.col("line_revenue"))).otherwise(F.lit(0))).alias("cancelled_units"),
+        )
+    )
+    return monthly.select(
+        "invoice_month",
+        round_half_away(units_to_money(F.col("gross_units")), 2).alias("gross_revenue"),
+        round_half_away(units_to_money(F.col("cancelled_units")), 2).alias("cancelled_value"),
+        round_half_away(units_to_money(F.col("gross_units") - F.col("cancelled_units")), 2).alias("net_revenue"),
+        round_half_away(safe_div(F.col("cancelled_units"), F.col("gross_units")), 4).alias("cancelled_share"),
+    )
+
+
 def headline_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whole-period revenue, orders, customers and AOV, optionally per group.
 

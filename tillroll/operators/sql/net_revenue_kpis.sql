@@ -1,0 +1,21 @@
+, flagged AS (
+    SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month, line_revenue,
+           coalesce(NOT is_cancellation AND NOT is_guest AND NOT is_non_product
+                    AND quantity > 0 AND unit_price > 0 AND line_revenue > 0, false) AS sale,
+           coalesce(is_cancellation AND NOT is_guest AND NOT is_non_product
+                    AND quantity < 0 AND unit_price > 0, false) AS cancelled
+    FROM staged
+),
+monthly AS (
+    SELECT invoice_month,
+           sum(CASE WHEN sale THEN CAST(round(line_revenue * 10000) AS BIGINT) ELSE 0 END) AS gross_units,
+           sum(CASE WHEN cancelled THEN CAST(round(-line_revenue * 10000) AS BIGINT) ELSE 0 END) AS cancelled_units
+    FROM flagged WHERE sale OR cancelled
+    GROUP BY invoice_month
+)
+SELECT invoice_month,
+       round(gross_units / 10000.0 * 100) / 100 AS gross_revenue,
+       round(cancelled_units / 10000.0 * 100) / 100 AS cancelled_value,
+       round((gross_units - cancelled_units) / 10000.0 * 100) / 100 AS net_revenue,
+       round(cancelled_units / nullif(gross_units, 0) * 10000) / 10000 AS cancelled_share
+FROM monthly

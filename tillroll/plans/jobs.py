@@ -45,6 +45,10 @@ def run_revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.revenue_kpis(clean_lines(spark, base_dir))
 
 
+def run_net_revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.net_revenue_kpis(staged(spark, base_dir))
+
+
 def run_headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.headline_kpis(clean_lines(spark, base_dir))
 
