@@ -6,8 +6,10 @@ Paths always come from the caller.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,15 +87,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_stored_folders: list[tuple[SparkSession, str]] = []
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` to the shared folder and return the stored copy.
+    """Write ``df`` as Parquet to the shared checkpoint folder and return a scan of it.
 
-    Used where a result is scanned several times (ranking scores, joins of a
-    mart with its own inputs), so the upstream chain runs once and a lost
-    executor does not replay it.
+    Used where a result is read several times, or where an iteration would
+    otherwise drag its whole history along: the upstream chain runs once, a
+    lost executor replays nothing before the written table, and later reads
+    take only the columns they need.  The folders of a process are removed
+    when it ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if not _stored_folders:
+        atexit.register(_remove_stored)
+    folder = f"{ensure_checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
+    _stored_folders.append((spark, folder))
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def _remove_stored() -> None:
+    """Remove the folders that ``stored`` made in this process, if Spark still runs."""
+    while _stored_folders:
+        spark, folder = _stored_folders.pop()
+        if spark.sparkContext._jsc is None:
+            continue
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 # Tables proven to hold at most this many rows may be broadcast.
