@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, near_duplicates, packing, quality_rules, sharding, toxicity
+from tillroll.llm import language_model, mixing, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter, vector_search
 from tillroll.sources.tables import read_table
 
 
@@ -69,3 +69,21 @@ def run_packing(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     return near_duplicates.near_duplicate_classes(read_table(spark, base_dir, "documents"))
+
+
+def run_vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("x"))
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def run_url_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's rule and verdict."""
+    return url_filter.filter_urls(read_table(spark, base_dir, "pages"))
+
+
+def run_language_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log probability; a seventh of the rows is held out from learning."""
+    held_out = fold_of(7) == 2
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    return language_model.score_texts(docs, docs.where(~F.col("held_out")))
