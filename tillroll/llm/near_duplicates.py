@@ -7,10 +7,10 @@ the earliest arrival.  Two texts agree at a position with the probability of the
 multiset Jaccard similarity, and the time doesn't depend on the signature's length
 times the number of runs.
 
-Texts that agree on a band of positions are candidates.  They are compared with one
-member of their bucket, not all with all, and every link is verified on the texts
-themselves.  Texts that remain in different classes of one bucket are compared
-again with a member of each other class, until nothing new is linked.
+Texts that agree on a band of positions are candidates.  They are compared with the
+most central member of their bucket, not all with all, and every link is verified on
+the texts themselves.  Where a bucket still holds several classes, its texts are
+compared with members of other classes, until a turn links nothing new.
 
 A text's 64-bit hash stands for it throughout, so exact copies are one text.  Null
 texts count as empty ones, which are copies of each other.
@@ -31,6 +31,7 @@ from tillroll.sources.tables import stored
 RUN = 5
 BANDS, ROWS = 24, 6
 SIMILARITY = 0.8
+FEW_CLASSES = 8  # buckets with up to so many classes are compared class by class
 BREAKS = r"[\x20\x09-\x0D]+"
 
 _step = np.uint64(0x9E3779B97F4A7C15)
@@ -85,7 +86,7 @@ def _arrivals(runs, text, counts, until, best, size) -> None:
     while len(runs):
         # Counts from low to high belong to this level, one process at a rate of their number.
         low, high = (2 ** (level - 1), 2**level) if level else (0, 1)
-        state, at, who, top = runs + np.uint64(level) * _step, np.zeros(len(runs)), text, counts
+        state, at, who, top = runs + np.uint64(level * int(_step) % 2**64), np.zeros(len(runs)), text, counts
         while len(state):
             state = state + _step
             drawn = _mixed(state)
@@ -179,32 +180,48 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(again.union(lowest.select("high", "root")).toDF("high", "low").distinct())
 
 
+def _between_classes(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a < b) to compare in buckets that still hold several classes.
+
+    With few classes, each text meets one member of every other class.  With many,
+    all texts meet one member of one class, another in each turn, so the pairs
+    grow with the bucket's size and not with its square.
+    """
+    rooted = members.join(roots, "node", "left").select("key", "node", "central", F.coalesce("root", "node").alias("root"))
+    split = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
+    rooted = stored(rooted.join(stored(split), "key"))
+    order = F.struct(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)), F.col("central"), F.col("node"))
+    chosen = rooted.groupBy("key", "root").agg(F.max(order).alias("best"))
+    chosen = stored(chosen.select("key", F.col("root").alias("other"), "best", F.col("best.node").alias("a")))
+    by_bucket = stored(chosen.groupBy("key").agg(F.count(F.lit(1)).alias("classes"), F.max("best").alias("top")))
+    centres = chosen.join(by_bucket, "key").where((F.col("classes") <= FEW_CLASSES) | (F.col("best") == F.col("top")))
+    met = rooted.join(stored(centres.select("key", "other", "a")), "key").where("root != other")
+    return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every document; a class is named by its smallest doc_id."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), node_of().alias("node"))
     nodes = stored(docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     keys = stored(band_keys(docs).distinct())
-    buckets = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
-    buckets = stored(buckets.select("key", "a"))
-    members = stored(keys.join(buckets, "key"))
-    pairs = stored(members.where("node != a").select("a", F.col("node").alias("b")).distinct())
-    wanted = members.select("node").distinct().join(nodes, "node")
-    texts = stored(docs.join(wanted, ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]))
-    links, tested, roots = None, None, None
+    # A text is central if it shares its buckets with many others, as the origin of many edited copies does.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(keys.join(stored(shared), "key"))
+    central = stored(members.groupBy("node").agg(F.sum("n").alias("central")))
+    members = stored(members.drop("n").join(central, "node"))
+    centres = stored(members.groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("a")))
+    pairs = stored(members.join(centres, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
+    texts = stored(docs.join(central.join(nodes, "node"), ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]))
+    links, tested, roots, turn = None, None, None, 0
     while pairs.take(1):
         found = stored(verified(pairs, texts, threshold))
-        if links is not None and not found.take(1):
+        if not found.take(1):
             break
         links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
         roots = components(links)
-        # Buckets that still hold several classes: compare each text with a member of each other class.
-        rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        split = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
-        rooted = stored(rooted.join(stored(split), "key"))
-        some = stored(rooted.groupBy("key", "root").agg(F.min_by("node", F.xxhash64("key", "node")).alias("a")))
-        others = rooted.join(some.select("key", "a", F.col("root").alias("other")), "key").where("root != other")
-        others = others.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        turn += 1
+        others = stored(_between_classes(members, roots, turn))
         known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = stored(others.join(known, ["a", "b"], "left_anti"))
     named = nodes.withColumn("root", F.col("node"))
