@@ -13,7 +13,7 @@ the texts themselves.  Where a bucket still holds several classes, its texts are
 compared with members of other classes, until a turn links nothing new.
 
 A text's 64-bit hash stands for it throughout, so exact copies are one text.  Null
-texts count as empty ones, which are copies of each other.
+texts and texts without words count as empty ones, which are copies of each other.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import stored
@@ -86,7 +86,7 @@ def _arrivals(runs, text, counts, until, best, size) -> None:
     while len(runs):
         # Counts from low to high belong to this level, one process at a rate of their number.
         low, high = (2 ** (level - 1), 2**level) if level else (0, 1)
-        state, at, who, top = runs + np.uint64(level * int(_step) % 2**64), np.zeros(len(runs)), text, counts
+        state, at, who, top = _mixed(runs ^ np.uint64(level)), np.zeros(len(runs)), text, counts
         while len(state):
             state = state + _step
             drawn = _mixed(state)
@@ -201,7 +201,8 @@ def _between_classes(members: DataFrame, roots: DataFrame, turn: int) -> DataFra
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every document; a class is named by its smallest doc_id."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), node_of().alias("node"))
+    text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text")).otherwise("")
+    docs = docs.select("doc_id", text.alias("text")).withColumn("node", F.xxhash64("text"))
     nodes = stored(docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     keys = stored(band_keys(docs).distinct())
     # A text is central if it shares its buckets with many others, as the origin of many edited copies does.
@@ -232,10 +233,6 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     return docs.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
 
 
-def node_of(text: str = "text") -> Column:
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-
-
 def one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """The document with the smallest doc_id of each class, with all its columns."""
     classes = near_duplicate_classes(docs, threshold)
