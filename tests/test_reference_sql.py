@@ -8,30 +8,19 @@ import pytest
 
 from tillroll.operators.sql import reference_names, reference_sql
 from tillroll.plans import jobs, warehouse
-from tillroll.streaming import marts as streams
 
 from .comparing import compare, duck
 
-STREAMED = {
-    "clean_order_lines": "stream_clean_lines",
-    "exclusion_audit": "stream_exclusion_audit",
-    "revenue_kpis": "stream_revenue_kpis",
-    "cohort_retention": "stream_cohort_retention",
-    "pair_counts": "stream_pair_counts",
-    "experiment_readout": "stream_experiment_readout",
-}
-
-
 def job_for(name):
-    for module in (jobs, warehouse, streams):
+    for module in (jobs, warehouse):
         fn = getattr(module, f"run_{name}", None)
         if fn is not None:
             return fn
     raise KeyError(name)
 
 
-def _check(spark, folder, name, job_name=None):
-    df = job_for(job_name or name)(spark, folder)
+def _check(spark, folder, name):
+    df = job_for(name)(spark, folder)
     rows = df.collect()
     ref = duck(folder).execute(reference_sql(name)).fetchall()
     problems = compare(rows, ref, df.columns)
@@ -46,8 +35,3 @@ def test_matches_reference_mid(spark, sf_mid, name):
 @pytest.mark.parametrize("name", reference_names())
 def test_matches_reference_odd(spark, data_root, name):
     _check(spark, os.path.join(data_root, "odd"), name)
-
-
-@pytest.mark.parametrize("name", sorted(STREAMED))
-def test_stream_matches_reference(spark, sf_mid, name):
-    _check(spark, sf_mid, name, STREAMED[name])

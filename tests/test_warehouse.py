@@ -88,12 +88,23 @@ def test_extracts_are_headed_csv_with_counted_rows(spark, sf_mid):
 def test_refresh_twice_gives_identical_outputs(spark, sf_small):
     out = tempfile.mkdtemp(prefix="tillroll-refresh-")
     source = raw_lines(spark, sf_small)
-    first = warehouse.refresh_all(spark, source, out).collect()
+    first = warehouse.refresh_all(spark, lambda: source, out).collect()
     assert [r["status"] for r in first] == ["ok"] * 4
     assert [r["outputs"] for r in first] == [1, 8, 7, 1]
     kpis_1 = spark.read.parquet(os.path.join(out, "revenue_kpis")).collect()
     plan_1 = spark.read.parquet(os.path.join(out, "experiment_plan")).collect()
-    second = warehouse.refresh_all(spark, source, out).collect()
+    second = warehouse.refresh_all(spark, lambda: source, out).collect()
     assert first == second
     assert sorted(kpis_1) == sorted(spark.read.parquet(os.path.join(out, "revenue_kpis")).collect())
     assert plan_1 == spark.read.parquet(os.path.join(out, "experiment_plan")).collect()
+
+
+def test_refresh_reports_a_missing_source(spark, tmp_path):
+    missing = lambda: spark.read.parquet(str(tmp_path / "nothing.parquet"))
+    stages = warehouse.refresh_all(spark, missing, str(tmp_path / "out")).collect()
+    assert [r["status"] for r in stages] == ["failed", "skipped", "skipped", "skipped"]
+
+
+def test_export_names_what_the_checks_held_back():
+    with pytest.raises(ValueError, match="held back.*recommendations"):
+        warehouse.marts_for_export({})

@@ -30,19 +30,11 @@ POWER = 0.80
 Z_ALPHA = NormalDist().inv_cdf(1 - ALPHA)
 Z_POWER = NormalDist().inv_cdf(POWER)
 
-# Abramowitz and Stegun 26.2.17: upper normal tail, absolute error < 7.5e-8.
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
-
-
-def normal_upper_tail(z: Column) -> Column:
-    """1 - Phi(z) as a Column expression (NULL for NULL)."""
-    x = F.abs(z)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * x)
-    poly = t * (F.lit(_AS_B[0]) + t * (F.lit(_AS_B[1]) + t * (F.lit(_AS_B[2]) + t * (F.lit(_AS_B[3]) + t * F.lit(_AS_B[4])))))
-    density = F.exp(-x * x / F.lit(2.0)) / F.lit(math.sqrt(2 * math.pi))
-    upper = density * poly
-    return F.when(z >= 0, upper).otherwise(F.lit(1.0) - upper)
+
+@pandas_udf(DoubleType())
+def normal_upper_tail(z: pd.Series) -> pd.Series:
+    """1 - Phi(z) for aggregated rows, exact far into the tail (NULL for NULL)."""
+    return pd.Series([None if pd.isna(v) else math.erfc(v / math.sqrt(2)) / 2 for v in z], dtype="float64")
 
 
 def pooled_z(x_c: Column, n_c: Column, x_t: Column, n_t: Column) -> Column:

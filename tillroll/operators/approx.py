@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import money_units, round_half_away, safe_div, sum_units
 from .customers import segment_of
-from .revenue import customer_cohorts
+from .revenue import customer_cohorts, with_cohort_month
 
 HLL_LG_K = 14
 QUANTILE_ERROR = 0.001
@@ -26,30 +26,30 @@ def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("long")
 
 
-def _lines_with_cohort(lines: DataFrame) -> DataFrame:
-    """Known-customer lines with their cohort month (a join on customer-level aggregates)."""
+def _customer_months(lines: DataFrame) -> DataFrame:
+    """One row per known customer and month with a sale, with the customer's cohort month."""
     known = lines.where(F.col("customer_id").isNotNull())
-    return known.select("invoice_month", "invoice_no", "customer_id", "line_revenue").join(
-        customer_cohorts(known), "customer_id"
-    )
+    return with_cohort_month(known.select("customer_id", "invoice_month").distinct())
 
 
 def approx_revenue_kpis(lines: DataFrame) -> DataFrame:
     """Monthly KPIs with exact revenue and sketched distinct counts.
 
     Lines are aggregated per month directly (no per-order shuffle): revenue
-    is an exact fixed-point sum and each distinct count is a sketch.
+    is an exact fixed-point sum, orders and active customers are sketches.
+    New and returning customers come from the far smaller customer-months.
     """
-    tagged = _lines_with_cohort(lines)
-    is_new = F.col("invoice_month") == F.col("cohort_month")
-    monthly = tagged.groupBy("invoice_month").agg(
+    monthly = lines.where(F.col("customer_id").isNotNull()).groupBy("invoice_month").agg(
         sum_units(money_units(F.col("line_revenue"))).alias("revenue_exact"),
         approx_distinct(F.col("invoice_no")).alias("orders"),
         approx_distinct(F.col("customer_id")).alias("active_customers"),
-        approx_distinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"),
-        approx_distinct(F.when(~is_new, F.col("customer_id"))).alias("returning_customers"),
     )
-    return monthly.select(
+    is_new = F.col("invoice_month") == F.col("cohort_month")
+    customers = _customer_months(lines).groupBy("invoice_month").agg(
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(~is_new).alias("returning_customers"),
+    )
+    return monthly.join(customers, "invoice_month").select(
         "invoice_month",
         round_half_away(F.col("revenue_exact"), 2).alias("revenue"),
         "orders",
@@ -73,7 +73,7 @@ def approx_cohort_retention(lines: DataFrame) -> DataFrame:
     Month 0 is the whole cohort by definition, so it is exact; other months
     are sketched and the rate is capped at 100.
     """
-    tagged = _lines_with_cohort(lines)
+    tagged = _customer_months(lines)
     sizes = customer_cohorts(lines.where(F.col("customer_id").isNotNull())).groupBy("cohort_month").agg(
         F.count(F.lit(1)).cast("long").alias("cohort_customers")
     )

@@ -374,32 +374,13 @@ def top_crosssell(opportunity: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
-# Scenario tables up to this many rows are inlined into the plan as literals;
-# larger ones are joined.
-MAX_INLINE_SCENARIOS = 1000
-
-
 def crosssell_capture(opportunity: DataFrame, rates: DataFrame) -> DataFrame:
-    """Revenue ceiling × each capture-rate scenario, one row per (product, scenario).
+    """Revenue ceiling x each capture-rate scenario, one row per (product, scenario).
 
-    A scenario table of bounded size (checked) is inlined as a literal array
-    and exploded, so no join runs; a larger one is paired by a cartesian
-    join, since every pairing is part of the result.
+    Every pairing is part of the result; without scenarios there is none.
     """
-    scenarios = rates.select("scenario", F.col("capture_rate").cast("double")).limit(MAX_INLINE_SCENARIOS + 1).collect()
-    base = opportunity.select("recommend_code", "gross_revenue_ceiling")
-    if len(scenarios) <= MAX_INLINE_SCENARIOS:
-        literal = F.array(
-            *[
-                F.struct(F.lit(s["scenario"]).cast("string").alias("scenario"), F.lit(s["capture_rate"]).cast("double").alias("capture_rate"))
-                for s in scenarios
-            ]
-        )
-        paired = base.select("*", F.explode(literal).alias("_s")).select(
-            "recommend_code", "gross_revenue_ceiling", "_s.scenario", "_s.capture_rate"
-        )
-    else:
-        paired = base.crossJoin(rates.select("scenario", F.col("capture_rate").cast("double")))
+    scenarios = rates.select("scenario", F.col("capture_rate").cast("double"))
+    paired = opportunity.select("recommend_code", "gross_revenue_ceiling").crossJoin(scenarios)
     return paired.select(
         "recommend_code",
         "scenario",

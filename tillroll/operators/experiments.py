@@ -151,7 +151,7 @@ def welch_log_test(units: DataFrame, value: str = "order_value", by: Sequence[st
     moments = u.groupBy(*by).agg(*aggs)
     se_c = F.col("v_c") / F.col("n_c")
     se_t = F.col("v_t") / F.col("n_t")
-    valid = (F.col("n_c") >= 2) & (F.col("n_t") >= 2) & ((se_c + se_t) > 0)
+    valid = (F.col("n_c") >= 2) & (F.col("n_t") >= 2) & (F.col("v_c") > 0) & (F.col("v_t") > 0)
     t = F.when(valid, (F.col("m_t") - F.col("m_c")) / F.sqrt(se_c + se_t))
     df = F.when(
         valid,
@@ -247,7 +247,7 @@ def cuped_adjust(units: DataFrame, value: str = "order_value", covariate: str =
     aggs = [
         F.covar_samp(y, x).alias("_cov"),
         F.var_samp(x).alias("_var"),
-        F.corr(y, x).alias("rho"),
+        F.try_divide(F.covar_samp(y, x), F.stddev_samp(y) * F.stddev_samp(x)).alias("rho"),
         F.avg(x).alias("_mx"),
     ]
     for name, arm in (("c", CONTROL), ("t", TREATMENT)):
@@ -352,7 +352,7 @@ def _split_tests(units: DataFrame, outcome: str, splits: int, rel_lift: float, b
     treated = salted_bucket_below(F.col("unit_id"), F.concat(F.lit("aa"), s_text, F.lit(":")), F.lit(0.5))
     y = F.col("_y") == 1
     if rel_lift:
-        share = F.col("_p0") * F.lit(rel_lift) / (F.lit(1.0) - F.col("_p0"))
+        share = F.try_divide(F.col("_p0") * F.lit(rel_lift), F.lit(1.0) - F.col("_p0"))
         converted = salted_bucket_below(F.col("unit_id"), F.concat(F.lit("pw"), s_text, F.lit(":")), share)
         y = y | (treated & converted)
     # Each hash is computed once per (unit, split) in a projection; the

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money_units, round_half_away, safe_div, sum_units, units_to_money
@@ -34,45 +34,54 @@ def order_units(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_cohort_month(customer_months: DataFrame) -> DataFrame:
+    """Add each customer's first month to a table with one row per customer and month.
+
+    Even the heaviest customer has only as many rows as there are months, so
+    the window stays small however many lines they hold.
+    """
+    return customer_months.withColumn("cohort_month", F.min("invoice_month").over(Window.partitionBy("customer_id")))
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """Revenue per (month, invoice, customer) and whether it fell in the cohort month.
 
     ``is_new_customer`` holds for every order in the customer's cohort month,
-    not only the first.  Lines without a customer id are left out.
+    not only the first.  Lines without a customer id are left out.  The flag
+    is joined by customer and month, which spreads a heavy customer's orders
+    over as many keys as there are months.
     """
-    return orders_with_cohort(order_units(lines)).select(
+    orders = order_units(lines)
+    months = with_cohort_month(orders.select("customer_id", "invoice_month").distinct())
+    return orders.join(months, ["customer_id", "invoice_month"]).select(
         "invoice_month",
         "invoice_no",
         "customer_id",
         units_to_money(F.col("order_units")).alias("order_revenue"),
-        "is_new_customer",
+        (F.col("invoice_month") == F.col("cohort_month")).alias("is_new_customer"),
     )
 
 
 def revenue_kpis(lines: DataFrame) -> DataFrame:
     """Monthly revenue, orders, active/new/returning customers and AOV."""
-    return kpis_from_orders(orders_with_cohort(order_units(lines)))
+    return kpis_from_orders(order_units(lines))
 
 
 def kpis_from_orders(orders: DataFrame) -> DataFrame:
-    """Monthly KPIs from orders with ``order_units`` and ``is_new_customer``.
+    """Monthly KPIs from orders with ``order_units``.
 
-    Instead of four distinct counts over orders (which Spark would expand
-    into four copies of every row), orders are first reduced to one row per
-    customer-month with new/returning flags, and to one row per
-    month-invoice; each is then counted per month and the two tiny monthly
-    tables are joined.
+    All orders of a customer in a month are alike new or returning, so orders
+    are reduced to one row per customer-month, where the cohort month is
+    found, and to one row per month-invoice; each is then counted per month
+    and the two tiny monthly tables are joined.
     """
-    per_customer = orders.groupBy("invoice_month", "customer_id").agg(
-        F.sum("order_units").alias("units"),
-        F.max(F.col("is_new_customer").cast("int")).alias("has_new"),
-        F.max((~F.col("is_new_customer")).cast("int")).alias("has_returning"),
-    )
+    per_customer = with_cohort_month(orders.groupBy("customer_id", "invoice_month").agg(F.sum("order_units").alias("units")))
+    is_new = F.col("invoice_month") == F.col("cohort_month")
     by_customer = per_customer.groupBy("invoice_month").agg(
         F.sum("units").alias("units"),
         F.count(F.lit(1)).alias("active_customers"),
-        F.sum("has_new").cast("long").alias("new_customers"),
-        F.sum("has_returning").cast("long").alias("returning_customers"),
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(~is_new).alias("returning_customers"),
     )
     by_order = (
         orders.select("invoice_month", "invoice_no")
@@ -92,25 +101,6 @@ def kpis_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_cohort(orders: DataFrame) -> DataFrame:
-    """Flag orders (month, invoice, customer, order_units) placed in the customer's cohort month.
-
-    The cohort month is the minimum over the customer's orders, which equals
-    the minimum over their lines, so the lines are scanned once: both sides
-    reuse the same order aggregate.  The cohort side has one row per
-    customer; AQE broadcasts it when its measured size is small and splits a
-    skewed customer's partition otherwise.
-    """
-    cohorts = orders.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
-    return orders.join(cohorts, "customer_id").select(
-        "invoice_month",
-        "invoice_no",
-        "customer_id",
-        "order_units",
-        (F.col("invoice_month") == F.col("cohort_month")).alias("is_new_customer"),
-    )
-
-
 def net_revenue_kpis(staged: DataFrame) -> DataFrame:
     """Monthly gross sales, value cancelled, net revenue and the cancelled share.
 

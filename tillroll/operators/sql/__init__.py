@@ -1,10 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined job returns.
+"""SQL (DuckDB dialect) stating what each experiment job and the ingest profile return.
 
-Each ``<name>.sql`` file is one query over the raw tables
-(``invoice_lines``, ``ab_units``, ``capture_rates``).  A file that does not
-start with ``WITH`` continues the shared ``staged`` and ``clean`` common
-table expressions of ``_prelude.sql`` (with a leading comma when it adds
-its own).  Tests run these in DuckDB and compare them with the Spark jobs.
+Each ``<name>.sql`` file is one query over the raw tables.  Tests run them in
+DuckDB and compare the results with those of the Spark jobs.
 """
 
 from __future__ import annotations
@@ -15,12 +12,9 @@ HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """Complete DuckDB SQL for query ``name``."""
-    body = (HERE / f"{name}.sql").read_text()
-    if not body.lstrip().upper().startswith("WITH"):
-        return (HERE / "_prelude.sql").read_text().rstrip() + "\n" + body
-    return body
+    """DuckDB SQL for query ``name``."""
+    return (HERE / f"{name}.sql").read_text()
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
+    return sorted(p.stem for p in HERE.glob("*.sql"))

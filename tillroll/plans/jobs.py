@@ -25,10 +25,6 @@ def run_staged_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged(spark, base_dir)
 
 
-def run_clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_lines(spark, base_dir)
-
-
 def run_exclusion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.exclusion_audit(staged(spark, base_dir))
 

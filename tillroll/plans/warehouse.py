@@ -10,8 +10,10 @@ table, so a rerun or a restart after a stop gives identical results.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from ..operators import baskets, customers, experiments, quality, revenue, staging
 from ..sources.tables import RAW_COLUMNS, ensure_checkpoint_dir, raw_lines, read_table, require_columns
 
+log = logging.getLogger(__name__)
+
 # The datasets a build produces, in dependency order, with what they are built from.
 BUILD_ORDER = (
     ("staged_transactions", ()),
@@ -84,6 +88,13 @@ def build(spark: SparkSession, raw: DataFrame, out_dir: str, min_pair_baskets: i
     on a dataset it is built from failed.
     """
     scratch = os.path.join(out_dir, f"_build-{uuid.uuid4().hex}")
+    try:
+        return _build_in(spark, scratch, raw, out_dir, min_pair_baskets)
+    finally:
+        _remove_own_folder(spark, scratch)
+
+
+def _build_in(spark: SparkSession, scratch: str, raw: DataFrame, out_dir: str, min_pair_baskets: int) -> tuple[DataFrame, DataFrame, dict]:
     built: dict[str, DataFrame] = {}
     staged = staging.stage_transactions(raw)
     staged.createOrReplaceTempView("staged_transactions")
@@ -124,7 +135,6 @@ def build(spark: SparkSession, raw: DataFrame, out_dir: str, min_pair_baskets: i
         [(r["dataset"], r["check_name"], r["failures"], r["passed"]) for r in checks],
         "dataset string, check_name string, failures bigint, passed boolean",
     )
-    _remove_own_folder(spark, scratch)
     return build_report, quality_rows, published
 
 
@@ -136,9 +146,12 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _sort_columns(order) -> list:
+    return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order]
+
+
 def _sorted(df: DataFrame, order) -> DataFrame:
-    cols = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order]
-    return df.orderBy(*cols) if cols else df
+    return df.orderBy(*_sort_columns(order)) if order else df
 
 
 def export_extracts(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -163,10 +176,12 @@ def export_extracts(spark: SparkSession, marts: dict[str, DataFrame], out_dir: s
         df = _sorted(marts[source], order)
         if limit is not None:
             df = df.limit(limit)
+        if limit is not None or name in ("revenue_kpis", "rfm_segment_summary", "cohort_retention"):
+            df = df.repartition(1)
+            if order:
+                df = df.sortWithinPartitions(*_sort_columns(order))
         observation = Observation(f"rows_{name}")
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        if limit is not None or name in ("revenue_kpis", "rfm_segment_summary", "cohort_retention"):
-            df = df.coalesce(1)
         df.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False).csv(
             os.path.join(out_dir, name)
         )
@@ -175,6 +190,10 @@ def export_extracts(spark: SparkSession, marts: dict[str, DataFrame], out_dir: s
 
 
 def marts_for_export(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables that the extracts are written from; an error if a check held one back."""
+    held_back = [name for name, _ in BUILD_ORDER if name not in published]
+    if held_back:
+        raise ValueError(f"nothing exported: data checks held back {', '.join(held_back)}")
     marts = dict(published)
     marts["segment_summary"] = customers.segment_summary(published["rfm_segments"])
     marts["top_affinity"] = baskets.top_affinity(published["product_affinity"])
@@ -195,6 +214,12 @@ def run_ingest_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest(spark, read_table(spark, base_dir, "invoice_lines"), os.path.join(out, "raw_invoice_lines"))
 
 
+def run_clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact table, replacing the previous one, and return a scan of it."""
+    lines = staging.clean_order_lines(staging.stage_transactions(raw_lines(spark, base_dir)))
+    return _write(lines, os.path.join(warehouse_dir(spark, base_dir), "clean_order_lines"))
+
+
 def run_build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = warehouse_dir(spark, base_dir)
     report, _, _ = build(spark, raw_lines(spark, base_dir), out)
@@ -213,7 +238,7 @@ def run_export_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_extracts(spark, marts_for_export(published), os.path.join(out, "extracts"))
 
 
-def refresh_all(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, read_source: Callable[[], DataFrame], out_dir: str) -> DataFrame:
     """Ingest, build, export and plan in order; a failed stage skips the rest.
 
     Each stage rebuilds its outputs from the raw table with overwrite
@@ -229,7 +254,7 @@ def refresh_all(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFra
             continue
         try:
             if stage == "ingest":
-                ingest(spark, source, os.path.join(out_dir, "raw_invoice_lines"))
+                ingest(spark, read_source(), os.path.join(out_dir, "raw_invoice_lines"))
                 raw = spark.read.parquet(os.path.join(out_dir, "raw_invoice_lines"))
                 outputs = 1
             elif stage == "build":
@@ -246,6 +271,7 @@ def refresh_all(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFra
                 outputs = 1
             stages.append((stage, "ok", outputs))
         except Exception:
+            log.exception("stage %s failed", stage)
             status = "failed"
             stages.append((stage, "failed", 0))
     return spark.createDataFrame(stages, "stage string, status string, outputs bigint")
@@ -253,4 +279,4 @@ def refresh_all(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFra
 
 def run_refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     out = warehouse_dir(spark, base_dir)
-    return refresh_all(spark, read_table(spark, base_dir, "invoice_lines"), out)
+    return refresh_all(spark, lambda: read_table(spark, base_dir, "invoice_lines"), out)
