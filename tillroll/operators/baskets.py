@@ -8,10 +8,15 @@ holding item a and ``n_ac`` those holding both a and c.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money_units, round_half_away, sum_units
+from ..sources.tables import stored
 
 # Items per chunk when a basket's pairs are enumerated; a basket with more
 # items is split into chunks and each pair of chunks is joined in its own
@@ -387,3 +392,64 @@ def crosssell_capture(opportunity: DataFrame, rates: DataFrame) -> DataFrame:
         "capture_rate",
         round_half_away(F.col("gross_revenue_ceiling") * F.col("capture_rate"), 2).alias("captured_revenue"),
     )
+
+
+def customer_recommendations(lines: DataFrame, recs: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` products for each customer: complements of what they own, not owned yet.
+
+    A product that several owned ones point to counts once, through the
+    strongest of them (``because_of``).  ``recs`` is a stored table of
+    ``recommendations``.  Each customer has at most one row per product, however
+    often they bought it.
+    """
+    owned = lines.where(F.col("customer_id").isNotNull()).select("customer_id", "stock_code").distinct()
+    reached = owned.join(recs.withColumnRenamed("product", "stock_code"), "stock_code")
+    strongest = F.min(F.struct((-F.col("lift")).alias("lift"), (-F.col("confidence")).alias("confidence"), "stock_code", "recommended_desc"))
+    candidates = reached.groupBy("customer_id", "recommended").agg(strongest.alias("best"))
+    new = candidates.join(owned.withColumnRenamed("stock_code", "recommended"), ["customer_id", "recommended"], "left_anti")
+    order = Window.partitionBy("customer_id").orderBy("best.lift", "best.confidence", "recommended")
+    ranked = new.withColumn("rec_rank", F.row_number().over(order).cast("long")).where(F.col("rec_rank") <= k)
+    return ranked.select(
+        "customer_id",
+        "rec_rank",
+        "recommended",
+        F.col("best.recommended_desc").alias("recommended_desc"),
+        F.col("best.stock_code").alias("because_of"),
+        (-F.col("best.lift")).alias("lift"),
+        (-F.col("best.confidence")).alias("confidence"),
+    )
+
+
+def product_bundles(items: DataFrame, min_baskets: int = 25, min_share: float = 0.01) -> DataFrame:
+    """Sets of three or more products that share enough baskets, found by FP-growth.
+
+    A set needs ``min_baskets`` baskets and ``min_share`` of all.  ``items`` is a
+    stored table of ``basket_items``.  Products below the threshold and baskets
+    with fewer than three others can't add to a set and are left out first.
+    """
+    stats = product_stats(items).select("stock_code", "n_baskets")
+    total = _total_from_items(items).first().total_baskets
+    needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total), 1)
+    frequent = _frequent_items(items, stats, needed)
+    grouped = frequent.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items")).where(F.size("items") >= 3)
+    grouped = stored(grouped.select("items"))
+    n = grouped.count()
+    if n < needed:
+        sets = grouped.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
+    else:
+        # FP-growth rounds its share up to a number of baskets; half a basket less can't miss it.
+        sets = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / n).fit(grouped).freqItemsets
+    bundles = sets.where(F.size("items") >= 3).select(F.array_sort("items").alias("items"), F.col("freq").alias("n_baskets"))
+    single = bundles.select("items", "n_baskets", F.explode("items").alias("stock_code")).join(
+        stats.withColumnRenamed("n_baskets", "n_item"), "stock_code"
+    )
+    shares = single.groupBy("items", "n_baskets").agg(F.sort_array(F.collect_list(F.col("n_item") / F.lit(total))).alias("shares"))
+    by_chance = F.aggregate("shares", F.lit(1.0), lambda product, share: product * share)
+    support = F.col("n_baskets") / F.lit(total)
+    return shares.select(
+        "items",
+        F.size("items").alias("n_items"),
+        "n_baskets",
+        round_half_away(support, 4).alias("support"),
+        round_half_away(support / by_chance, 2).alias("lift"),
+    )

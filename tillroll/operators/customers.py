@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import money_units, round_half_away, safe_div, sum_units
-from .ranking import quantile_scores
+from ..functions.numeric import MONEY_SCALE, money_units, round_half_away, safe_div, sum_units
+from .ranking import quantile_scores, quantile_scores_within
 
 # RFM segment names, in the order their rules are tried (see ``segment_of``).
 SEGMENTS = (
@@ -134,3 +134,65 @@ def retention_from_customer_months(cm: DataFrame) -> DataFrame:
             "retention_rate_pct"
         ),
     )
+
+
+def quarter_snapshots(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value of each customer at the end of each quarter.
+
+    A snapshot sees only the lines up to its quarter's end.  Every quarter with
+    a sale has one, holding all customers seen so far.  ``quarter_units`` is
+    what the customer spent in that quarter alone.
+
+    Lines shrink to one row per customer and active quarter first; running
+    values over those few rows give all snapshots at once.
+    """
+    known = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
+    orders = known.groupBy("customer_id", "invoice_no", F.to_date(F.date_trunc("quarter", F.to_date("invoice_ts"))).alias("active")).agg(
+        F.max("invoice_ts").alias("last_ts"), F.sum(money_units(F.col("line_revenue"))).alias("units")
+    )
+    # An invoice counts once, in the first quarter that it has lines in.
+    first = F.min("active").over(Window.partitionBy("customer_id", "invoice_no"))
+    active = orders.withColumn("is_first", F.col("active") == first).groupBy("customer_id", "active").agg(
+        F.max("last_ts").alias("last_ts"), F.sum("units").alias("units"), F.count_if("is_first").alias("orders")
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("active")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = active.select(
+        "customer_id",
+        "active",
+        F.lead("active").over(in_time).alias("next_active"),
+        F.max("last_ts").over(so_far).alias("last_ts"),
+        F.sum("orders").over(so_far).alias("frequency"),
+        F.sum("units").over(so_far).alias("total_units"),
+        F.col("units").alias("quarter_units"),
+    )
+    # One row with the list of quarters, which grows with the calendar only.
+    quarters = known.agg(F.collect_set(F.to_date(F.date_trunc("quarter", F.to_date("invoice_ts")))).alias("quarters"))
+    lasts = lambda q: (q >= F.col("active")) & (F.col("next_active").isNull() | (q < F.col("next_active")))
+    snapshots = running.crossJoin(F.broadcast(quarters)).withColumn("quarter", F.explode(F.filter("quarters", lasts)))
+    return snapshots.select(
+        "quarter",
+        "customer_id",
+        F.datediff(F.add_months("quarter", 3), F.to_date("last_ts")).cast("long").alias("recency_days"),
+        "frequency",
+        round_half_away(F.col("total_units") / F.lit(float(MONEY_SCALE)), 2).alias("monetary"),
+        F.when(F.col("quarter") == F.col("active"), F.col("quarter_units")).otherwise(F.lit(0)).alias("quarter_units"),
+    )
+
+
+def segment_migration(snapshots: DataFrame) -> DataFrame:
+    """Customers by the segment they left and the one they reached, per quarter.
+
+    ``snapshots`` is the output of ``quarter_snapshots``, read once per score, so
+    callers pass a stored table.  Those who stay in a segment are counted too; a
+    customer's first snapshot comes from ``First purchase``.
+    """
+    scored = quantile_scores_within(snapshots, "quarter", "recency_days", "r_score", descending=True)
+    scored = quantile_scores_within(scored, "quarter", "frequency", "f_score")
+    scored = quantile_scores_within(scored, "quarter", "monetary", "m_score")
+    named = scored.withColumn("to_segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    before = F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("quarter"))
+    moves = named.withColumn("from_segment", F.coalesce(before, F.lit("First purchase")))
+    return moves.groupBy("quarter", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"), round_half_away(sum_units(F.col("quarter_units")), 2).alias("quarter_revenue")
+    )

@@ -615,3 +615,44 @@ def sequential_monitor(
         "mixture_ratio",
         F.coalesce(running, F.lit(1.0)).alias("always_valid_p"),
     ).withColumn("significant", F.col("always_valid_p") < alpha)
+
+
+def experiment_validity(units: DataFrame) -> DataFrame:
+    """Signs that an experiment's readout can't be trusted, one row per experiment.
+
+    ``split_p_value`` tests the planned even split, ``crossed_customers`` saw both
+    arms, and a lift that is early but not late points to a novelty effect.  The
+    halves meet at the midpoint between the first and the last exposure.
+    """
+    units = dedupe_units(units)
+    control, treatment = F.col("arm") == CONTROL, F.col("arm") == TREATMENT
+    span = units.groupBy("experiment").agg(F.min("exposed_at").alias("_first"), F.max("exposed_at").alias("_last"))
+    early = F.col("exposed_at") - F.col("_first") < F.col("_last") - F.col("exposed_at")
+
+    def lift(half: Column) -> Column:
+        share = lambda arm: F.try_divide(
+            F.count_if(half & arm & F.col("attached")).cast("double"), F.count_if(half & arm & F.col("attached").isNotNull())
+        )
+        return F.try_divide(share(treatment), share(control)) - 1
+
+    per_experiment = units.join(span, "experiment").groupBy("experiment").agg(
+        F.count_if(control).alias("n_control"),
+        F.count_if(treatment).alias("n_treatment"),
+        lift(early).alias("early_lift"),
+        lift(~early).alias("late_lift"),
+    )
+    per_customer = units.where(F.col("customer_id").isNotNull()).groupBy("experiment", "customer_id").agg(
+        (F.max(control) & F.max(treatment)).alias("_crossed")
+    )
+    crossed = per_customer.groupBy("experiment").agg(F.count_if("_crossed").alias("crossed_customers"))
+    n_c, n_t = F.col("n_control"), F.col("n_treatment")
+    z = F.try_divide(F.abs(n_t - n_c).cast("double"), F.sqrt(n_t + n_c))
+    return per_experiment.join(crossed, "experiment", "left").select(
+        "experiment",
+        "n_control",
+        "n_treatment",
+        (2 * normal_upper_tail(z)).alias("split_p_value"),
+        F.coalesce("crossed_customers", F.lit(0)).cast("long").alias("crossed_customers"),
+        "early_lift",
+        "late_lift",
+    )

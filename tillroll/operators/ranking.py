@@ -104,3 +104,32 @@ def quantile_scores(
     ranks = value_ranks(keyed.select(key), key)
     scores = ranks.select(key, score_from_rank(F.col("below"), F.col("n"), buckets).alias(score_col))
     return keyed.join(scores, key, "left").drop(key)
+
+
+def quantile_scores_within(
+    df: DataFrame, by: str, column: str, score_col: str, descending: bool = False, buckets: int = 5
+) -> DataFrame:
+    """``quantile_scores`` of ``column`` inside each group of ``by``.
+
+    For few groups with many rows each, such as one snapshot per quarter: all
+    groups are ranked in the same stages.  Each group's values are cut into
+    ranges at its own approximate quantiles, which only affect balance.
+    """
+    key, ranges = "_rank_key", _range_count(df.sparkSession)
+    keyed = df.withColumn(key, -F.col(column) if descending else F.col(column))
+    counts = keyed.where(F.col(key).isNotNull()).groupBy(by, key).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
+    bounds = counts.groupBy(by).agg(F.percentile_approx(key, probs, 4 * ranges).alias("_bounds"))
+    ranged = counts.join(bounds, by).withColumn("_range", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
+    earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(by, "_range").agg(F.sum("_cnt").alias("_total")).select(
+        by,
+        "_range",
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy(by)).alias("_n"),
+    )
+    smaller = Window.partitionBy(by, "_range").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.select(by, "_range", key, F.coalesce(F.sum("_cnt").over(smaller), F.lit(0)).alias("_inside"))
+    below = F.col("_offset") + F.col("_inside")
+    scores = inside.join(offsets, [by, "_range"]).select(by, key, score_from_rank(below, F.col("_n"), buckets).alias(score_col))
+    return keyed.join(scores, [by, key], "left").drop(key)

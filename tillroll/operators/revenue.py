@@ -191,3 +191,38 @@ def rfm_metrics(lines: DataFrame, as_of=None) -> DataFrame:
         F.col("frequency").cast("long").alias("frequency"),
         round_half_away(units_to_money(F.col("units")), 2).alias("monetary"),
     )
+
+
+def net_order_revenue(lines: DataFrame, staged: DataFrame, links: DataFrame) -> DataFrame:
+    """Revenue per order after the credits that reverse it.
+
+    ``links`` says which sale a credited product reverses; the latest booking
+    counts, even if it says that the sale wasn't traced.  A further row without
+    an invoice holds the credits that reach no order, so all credits add up.
+
+    Credits shrink to one row per credit note and product before the join, and
+    those that reach no order are summed within each task first, so the many
+    untraced ones burden no single task.
+    """
+    is_credit = F.col("is_cancellation") & ~F.col("is_non_product") & (F.col("line_revenue") < 0)
+    credits = staged.where(is_credit).groupBy(F.col("invoice_no").alias("credit_invoice"), "stock_code").agg(
+        F.sum(money_units(-F.col("line_revenue"))).alias("credited")
+    )
+    latest = links.groupBy("credit_invoice", "stock_code").agg(F.max(F.struct("link_id", "sale_invoice")).alias("link"))
+    traced = credits.join(latest, ["credit_invoice", "stock_code"], "left")
+    none = F.lit(0).cast("long")
+    sales = lines.select("invoice_no", money_units(F.col("line_revenue")).alias("gross"), none.alias("credited"), F.lit(True).alias("sold"))
+    reversed_ = traced.select(F.col("link.sale_invoice").alias("invoice_no"), none.alias("gross"), "credited", F.lit(False).alias("sold"))
+    rest = lines.sparkSession.range(1).select(F.lit(None).cast("string").alias("invoice_no"), none.alias("gross"), none.alias("credited"), F.lit(False).alias("sold"))
+    totals = lambda rows, key: rows.groupBy(key.alias("invoice_no")).agg(
+        F.sum("gross").alias("gross"), F.sum("credited").alias("credited"), F.max("sold").alias("sold")
+    )
+    per_invoice = totals(sales.unionByName(reversed_).unionByName(rest), F.col("invoice_no"))
+    per_order = totals(per_invoice, F.when(F.col("sold"), F.col("invoice_no")))
+    money = lambda units: round_half_away(units_to_money(units), 2)
+    return per_order.select(
+        "invoice_no",
+        money(F.col("gross")).alias("gross_revenue"),
+        money(F.col("credited")).alias("credited"),
+        money(F.col("gross") - F.col("credited")).alias("net_revenue"),
+    )

@@ -313,3 +313,25 @@ def run_approx_attach_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sequential_experiment_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiments.sequential_monitor(units(spark, base_dir))
+
+
+def run_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.segment_migration(stored(customers.quarter_snapshots(clean_lines(spark, base_dir))))
+
+
+def run_net_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    links = read_table(spark, base_dir, "credit_links")
+    return revenue.net_order_revenue(clean_lines(spark, base_dir), staged(spark, base_dir), links)
+
+
+def run_experiment_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.experiment_validity(units(spark, base_dir))
+
+
+def run_customer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    recs = stored(baskets.recommendations(affinity_table(spark, base_dir)))
+    return baskets.customer_recommendations(clean_lines(spark, base_dir), recs)
+
+
+def run_product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_bundles(basket_item_table(spark, base_dir))

@@ -14,12 +14,13 @@ import logging
 import os
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import baskets, customers, experiments, quality, revenue, staging
-from ..sources.tables import RAW_COLUMNS, ensure_checkpoint_dir, raw_lines, read_table, require_columns
+from ..operators import baskets, customers, experiments, forecast, quality, revenue, staging
+from ..sources.tables import RAW_COLUMNS, ensure_checkpoint_dir, raw_lines, read_table, require_columns, stored
 
 log = logging.getLogger(__name__)
 
@@ -280,3 +281,16 @@ def refresh_all(spark: SparkSession, read_source: Callable[[], DataFrame], out_d
 def run_refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     out = warehouse_dir(spark, base_dir)
     return refresh_all(spark, lambda: read_table(spark, base_dir, "invoice_lines"), out)
+
+
+def run_repurchase_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the forecast for the 90 days after the last sale; return one for the last 90 days, to compare."""
+    lines = staging.clean_order_lines(staging.stage_transactions(raw_lines(spark, base_dir)))
+    days = stored(forecast.purchase_days(lines))
+    last = days.agg(F.max("day")).first()[0]
+    if last is None:
+        return days.select("customer_id", F.lit(0.5).alias("probability"), F.lit(False).alias("bought"))
+    end = last + timedelta(1)
+    coming = forecast.repurchase_forecast(days, end).select("customer_id", "probability", F.lit(end).alias("from_day"))
+    _write(coming, os.path.join(warehouse_dir(spark, base_dir), "repurchase_forecast"))
+    return forecast.repurchase_forecast(days, end - timedelta(forecast.HORIZON_DAYS))
