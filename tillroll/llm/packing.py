@@ -15,6 +15,7 @@ A null text is empty and is packed as its end mark.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -90,6 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
     """doc_id, piece, start, length and ids_crc32 of each document's pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only slow its neighbours
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
