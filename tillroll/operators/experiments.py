@@ -539,19 +539,17 @@ def attach_rate_by_segment(history: DataFrame, lines: DataFrame, recs: DataFrame
     shows among returning customers says the module works on people who
     already know the range, which changes how it should be rolled out.
 
-    Each order's month and customer come from one aggregate of its lines;
-    the cohort side holds one row per customer, so AQE broadcasts it while
-    it is small and splits a heavy customer's partition when it is not.
+    Each order's month and customer come from one aggregate of its lines.
+    Joining by customer and month spreads a heavy customer's orders over as
+    many keys as there are months.
     """
-    cohorts = history.groupBy("customer_id").agg(F.min("invoice_month").alias("cohort_month"))
+    first_months = history.groupBy("customer_id").agg(F.min("invoice_month").alias("invoice_month")).withColumn("segment", F.lit("new"))
     orders = lines.groupBy("invoice_no").agg(
         F.min("invoice_month").alias("invoice_month"),
         F.min("customer_id").alias("customer_id"),
     )
-    segmented = orders.join(cohorts, "customer_id", "left").select(
-        "invoice_no",
-        "invoice_month",
-        F.when(F.col("invoice_month") == F.col("cohort_month"), F.lit("new")).otherwise(F.lit("returning")).alias("segment"),
+    segmented = orders.join(first_months, ["customer_id", "invoice_month"], "left").select(
+        "invoice_no", "invoice_month", F.coalesce("segment", F.lit("returning")).alias("segment")
     )
     return _attach_rates(_order_outcomes(lines, recs).join(segmented, "invoice_no"), ["invoice_month", "segment"])
 
