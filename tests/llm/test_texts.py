@@ -84,6 +84,20 @@ def test_many_edited_copies_meet_in_their_origin(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == {1}
 
 
+def test_copies_are_found_in_a_crowded_bucket(spark, monkeypatch):
+    """Pairs of near copies on one template, all in one bucket."""
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda docs: docs.select("node", F.lit(1).cast("long").alias("key")))
+    template = [f"t{i}" for i in range(170)]
+    rows = []
+    for i in range(15):
+        own = [f"own{i}x{j}" for j in range(26)]
+        rows += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + own + ["end"]))]
+    assert 0.7 < multiset_similarity(rows[0][1], rows[2][1]) < 0.8 < multiset_similarity(rows[0][1], rows[1][1])
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == {i: i - i % 2 for i in range(30)}
+
+
 def test_toxicity_learns_and_sees_through_disguise(spark):
     texts = made_up(300)
     rows = [(i, t + (" zorgfool" if i % 3 == 0 else " kind"), int(i % 3 == 0)) for i, t in enumerate(texts)]

@@ -8,9 +8,10 @@ multiset Jaccard similarity, and the time doesn't depend on the signature's leng
 times the number of runs.
 
 Texts that agree on a band of positions are candidates.  They are compared with the
-most central member of their bucket, not all with all, and every link is verified on
-the texts themselves.  Where a bucket still holds several classes, its texts are
-compared with members of other classes, until a turn links nothing new.
+most central member of their bucket first, then with members of its other classes, and
+every link is verified on the texts themselves.  This joins most copies with few
+comparisons.  Where a bucket still holds several classes, an exact join on rare runs
+finds every pair of its texts that can be similar enough, so that no link is missed.
 
 A text's 64-bit hash stands for it throughout, so exact copies are one text.  Null
 texts and texts without words count as empty ones, which are copies of each other.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import stored
@@ -32,6 +33,7 @@ RUN = 5
 BANDS, ROWS = 24, 6
 SIMILARITY = 0.8
 FEW_CLASSES = 8  # buckets with up to so many classes are compared class by class
+QUICK_TURNS = 2  # comparisons with single members, before the exact join finds what they missed
 BREAKS = r"[\x20\x09-\x0D]+"
 
 _step = np.uint64(0x9E3779B97F4A7C15)
@@ -103,6 +105,11 @@ def _arrivals(runs, text, counts, until, best, size) -> None:
         runs, text, counts, level = runs[more], text[more], counts[more], level + 1
 
 
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    words = F.filter(F.split("text", BREAKS), lambda w: w != "")
+    return texts.select("node", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+
+
 def band_keys(docs: DataFrame) -> DataFrame:
     """Each text's ``node`` with one ``key`` per band; texts that share a key are candidates."""
 
@@ -122,9 +129,65 @@ def band_keys(docs: DataFrame) -> DataFrame:
                 nodes = np.repeat(part["node"].to_numpy()[filled], BANDS)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(key.reshape(-1).view(np.int64))], ["node", "key"])
 
-    words = F.filter(F.split("text", BREAKS), lambda w: w != "")
-    hashed = docs.select("node", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    return hashed.mapInArrow(keys, "node long, key long")
+    return _hashed_words(docs).mapInArrow(keys, "node long, key long")
+
+
+def counted_runs(texts: DataFrame) -> DataFrame:
+    """Each text's different runs with their count ``n`` and the text's ``size`` in runs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                words = part["words"]
+                lengths = np.diff(words.offsets.to_numpy())
+                runs, text = word_runs(words.flatten().to_numpy().view(np.uint64), lengths)
+                order = np.lexsort((runs, text))
+                runs, text = runs[order], text[order]
+                new = np.ones(len(runs), bool)
+                new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+                first = np.flatnonzero(new)
+                size = np.bincount(text, minlength=len(lengths))
+                columns = part["node"].to_numpy()[text[first]], runs[first].view(np.int64), np.diff(np.append(first, len(runs))), size[text[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "run", "n", "size"])
+
+    return _hashed_words(texts).mapInArrow(count, "node long, run long, n long, size long")
+
+
+def similar_across_classes(texts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a < b) of texts of different classes that can reach the threshold.
+
+    ``texts`` has node and text, ``roots`` the class (root) of each node.  With the
+    runs of all texts in one order, two texts that share s of their x and y runs share
+    one among the first x - s + 1 and y - s + 1.  Rare runs come first in the order, so
+    that texts which only have a common template don't meet.
+    """
+    runs = stored(counted_runs(texts))
+    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = stored(runs.join(stored(often), "run"))
+    # Runs of one text only stand first; nothing can meet there.
+    own = F.col("size") - F.sum("n").over(Window.partitionBy("node"))
+    before = F.sum("n").over(Window.partitionBy("node").orderBy("texts", "run")) - F.col("n")
+    placed = shared.select("node", "run", "size", (own + before).alias("before"))
+    # A little below the exact bounds, so that rounding never costs a pair.
+    least = lambda sizes: F.ceil(sizes * (threshold / (1 + threshold)) - 1e-6)
+    placed = placed.where(F.col("before") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6))
+    placed = stored(placed.join(roots, "node"))
+    by_class = placed.groupBy("run", "root").agg(F.count(F.lit(1)).alias("n"))
+    split = by_class.groupBy("run").agg(F.count(F.lit(1)).alias("classes"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    placed = stored(placed.join(stored(split.where("classes > 1").drop("classes")), "run"))
+
+    # The longer text x may look further into its runs than the shorter one y.
+    x = placed.select("run", "largest", *[F.col(c).alias(f"x_{c}") for c in ("node", "root", "size", "before")])
+    y = placed.where(F.col("before") <= F.col("size") - least(2 * F.col("size")))
+    y = y.select("run", F.col("largest").alias("y_largest"), *[F.col(c).alias(f"y_{c}") for c in ("node", "root", "size", "before")])
+    needed = least(F.col("x_size") + F.col("y_size"))
+    longer = F.struct("x_size", "x_node") > F.struct("y_size", "y_node")
+    fits = longer & (F.col("x_root") != F.col("y_root")) & (F.col("x_size") - F.col("x_before") >= needed) & (F.col("y_size") - F.col("y_before") >= needed)
+    # Texts of a run's largest class don't meet each other.
+    others = x.where("x_root != largest").join(y, "run").where(fits)
+    largest = x.where("x_root = largest").join(y.where("y_root != y_largest"), "run").where(fits)
+    return others.union(largest).select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -180,16 +243,20 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(again.union(lowest.select("high", "root")).toDF("high", "low").distinct())
 
 
-def _between_classes(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a < b) to compare in buckets that still hold several classes.
+def _in_split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their class, of buckets that still hold several classes."""
+    rooted = members.join(roots, "node", "left").select("key", "node", "central", F.coalesce("root", "node").alias("root"))
+    split = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
+    return stored(rooted.join(stored(split), "key"))
+
+
+def _between_classes(rooted: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a < b) to compare first in buckets that still hold several classes.
 
     With few classes, each text meets one member of every other class.  With many,
     all texts meet one member of one class, another in each turn, so the pairs
     grow with the bucket's size and not with its square.
     """
-    rooted = members.join(roots, "node", "left").select("key", "node", "central", F.coalesce("root", "node").alias("root"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
-    rooted = stored(rooted.join(stored(split), "key"))
     order = F.struct(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)), F.col("central"), F.col("node"))
     chosen = rooted.groupBy("key", "root").agg(F.max(order).alias("best"))
     chosen = stored(chosen.select("key", F.col("root").alias("other"), "best", F.col("best.node").alias("a")))
@@ -213,18 +280,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     centres = stored(members.groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("a")))
     pairs = stored(members.join(centres, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
     texts = stored(docs.join(central.join(nodes, "node"), ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]))
-    links, tested, roots, turn = None, None, None, 0
-    while pairs.take(1):
+    links, tested, roots = None, None, None
+    rooted = members.withColumn("root", F.col("node"))
+    for turn in range(1, QUICK_TURNS + 1):
         found = stored(verified(pairs, texts, threshold))
         if not found.take(1):
             break
         links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
         roots = components(links)
-        turn += 1
-        others = stored(_between_classes(members, roots, turn))
+        rooted = _in_split_buckets(members, roots)
+        if turn == QUICK_TURNS or not rooted.take(1):
+            break
         known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = stored(others.join(known, ["a", "b"], "left_anti"))
+        pairs = stored(_between_classes(rooted, turn).join(known, ["a", "b"], "left_anti"))
+    if rooted.take(1):
+        left = stored(rooted.select("node", "root").distinct())
+        pairs = stored(similar_across_classes(texts.join(left.select("node"), "node"), left, threshold))
+        found = stored(verified(pairs, texts, threshold))
+        if found.take(1):
+            roots = components(found if links is None else links.union(found))
     named = nodes.withColumn("root", F.col("node"))
     if roots is not None:
         named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
