@@ -150,16 +150,25 @@ def test_language_model_joins_rare_words(docs, monkeypatch):
         assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
 
 
-def test_class_probabilities_add_up():
-    weights = language_model.Weights.zero()
+def test_place_probabilities_add_up():
     rng = np.random.default_rng(1)
-    weights.groups[:] = rng.normal(size=weights.groups.shape)
-    weights.classes[:] = rng.normal(size=weights.classes.shape)
-    every = np.arange(256)
-    features = np.tile(rng.integers(0, language_model.ROWS, 4), (256, 1))
+    weights = language_model.Weights.zero(language_model.prior_of(rng.integers(0, 9, language_model.PLACES).astype(float)))
+    weights.table[:] = rng.normal(size=weights.table.shape)
+    every = np.arange(language_model.PLACES)
+    features = np.tile(language_model.contexts(np.array([5, 6, 7, 8]), np.array([0]))[3], (len(every), 1))
     assert (10 ** weights.log_probability(features, every)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_tells_words_of_equal_ending_and_frequency_apart(spark):
+    """Made-up sentences: "redxx" always comes before "oneyy", "bluexx" before "twoyy"."""
+    rows = [(i, " ".join(["redxx oneyy", "bluexx twoyy"][(i + j) % 2] for j in range(20))) for i in range(200)]
+    swapped = [(900, "redxx twoyy bluexx oneyy " * 10), (901, "redxx oneyy bluexx twoyy " * 10)]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(swapped, training.schema), training).collect()}
+    assert got[900].base_score == pytest.approx(got[901].base_score)
+    assert got[901].score > got[900].score + 5
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs):
     rows = sharding.shard_by_bytes(docs.where("length(text) < 1000 or text is null"), 3).collect()
     sizes, slots = Counter(), defaultdict(list)

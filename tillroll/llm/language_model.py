@@ -1,10 +1,10 @@
 """A hashed maximum-entropy language model, scored in numpy batches.
 
-The probability of a word is factored: first its class, given the words before it,
-then the word, given its class.  Classes are chosen in two steps of 16, each by a
-softmax over hashed features of the context: the last word, the last two, and the
-ones before those, skipping what is between.  The words of a class have their
-smoothed share in the corpus.
+The probability of a word is factored into five steps of 16 choices: two for its class,
+which goes by its ending, and three for its place in the class.  Each step is a softmax
+that starts from the corpus counts and adds weights of hashed features of the context:
+the last word, the last two, and each of the two before the last, skipping what is
+between.  The few words that share a place have their smoothed share in the corpus.
 
 Counts cover the whole corpus and stay distributed.  Only the most frequent words go
 to every task; the others are joined with their counts after the softmax is done.
@@ -31,14 +31,20 @@ from tillroll.sources.tables import stored
 
 END = b"\n"  # never part of a word
 SIDE = 16  # groups of classes, and classes in a group
-ROWS = 4096  # hashed context features
+DEPTH = 5  # choices that lead to a word's place
+PLACES = SIDE**DEPTH
+ROW_BITS = 18
+ROWS = 2**ROW_BITS  # hashed pairs of a context feature and a choice
 FEATURES = 4
 FREQUENT_WORDS = 50_000  # words whose counts every task holds
 MAX_TRAINING_TEXTS = 4_000  # texts that the context weights are trained on
 TRAINING_TASKS, ROUNDS, STEP = 8, 4, 0.5
 BATCH = 4096
+PART = 200  # texts whose features are held at a time
 FLUSH = 500_000  # different words that a task counts before it hands them on
 
+_odd = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 def words_of(text: str | None) -> list[bytes]:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -51,13 +57,18 @@ def class_of(word: bytes) -> int:
     return crc32(word[-1:]) % SIDE * SIDE + crc32(word[-2:]) % SIDE
 
 
+def place_of(word: bytes) -> int:
+    """The class and, within it, one of 4096 places."""
+    return class_of(word) * SIDE**3 + crc32(word) % SIDE**3
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
-    """word, class and n of every different word in a table with ``text``."""
+    """word, place and n of every different word in a table with ``text``."""
 
     def emit(counts: Counter) -> pa.RecordBatch:
-        classes = pa.array([class_of(w) for w in counts], pa.int32())
-        columns = [pa.array(counts.keys(), pa.binary()), classes, pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "class", "n"])
+        places = pa.array([place_of(w) for w in counts], pa.int32())
+        columns = [pa.array(counts.keys(), pa.binary()), places, pa.array(counts.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "place", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -69,40 +80,56 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     counts.clear()
         yield emit(counts)
 
-    return texts.select("text").mapInArrow(count, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word binary, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
 
 
 class Codes(dict):
-    """Numbers of words; a new word gets the next number and its class."""
+    """Numbers of words; a new word gets the next number, its place and its hash."""
 
     def __init__(self, words: list[bytes]):
         super().__init__(zip(words, range(len(words))))
-        self.words, self.classes, self.known = list(words), [class_of(w) for w in words], len(words)
+        self.words, self.known = list(words), len(words)
+        self.places, self.hashes = [place_of(w) for w in words], [crc32(w) for w in words]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = code = len(self.words)
         self.words.append(word)
-        self.classes.append(class_of(word))
+        self.places.append(place_of(word))
+        self.hashes.append(crc32(word))
         return code
 
     def forget_new(self) -> None:
         for word in self.words[self.known :]:
             del self[word]
-        del self.words[self.known :], self.classes[self.known :]
+        del self.words[self.known :], self.places[self.known :], self.hashes[self.known :]
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed features (row of the weights) of each word's context, from the classes before it.
+def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashed features of each word's context, from the hashes of the words before it.
 
     ``starts`` are the positions at which texts begin.
     """
-    n = len(classes)
+    n = len(hashes)
     place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    none = SIDE * SIDE
-    before = [np.where(place >= i, np.roll(classes, i), none).astype(np.int64) for i in (1, 2, 3)]
-    last, second, third = before
-    pair = (last * 257 + second) * 2654435761 >> 7
-    return np.stack([last, 257 + second, 514 + third, 771 + pair % (ROWS - 771)], axis=1)
+    last, second, third = (np.where(place >= i, np.roll(hashes, i) + 1, 0).astype(np.uint64) for i in (1, 2, 3))
+    keys = np.stack([last, last * _odd[0] + second, second, third], axis=1)
+    return (keys * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)) * _odd[1]
+
+
+def choices(features: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each step to the places: number of the choice, rows of the weights, and what is chosen."""
+    for k in range(DEPTH):
+        above, chosen = np.divmod(places // SIDE ** (DEPTH - k - 1), SIDE)
+        choice = (SIDE**k - 1) // (SIDE - 1) + above
+        mixed = features + (choice.astype(np.uint64) * _odd[2])[:, None]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _odd[0]
+        yield choice, (mixed >> np.uint64(64 - ROW_BITS)).astype(np.int64), chosen
+
+
+def prior_of(sizes: np.ndarray) -> np.ndarray:
+    """Logits of all choices by the corpus alone; ``sizes`` are the smoothed counts of the places."""
+    steps = [sizes.reshape(SIDE ** (k + 1), -1).sum(axis=1).reshape(-1, SIDE) for k in range(DEPTH)]
+    return np.log(np.concatenate(steps) + 1).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -112,76 +139,80 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Weights:
-    """Per feature: one weight for each group, and one for each class within its group."""
+    """The logits of each choice by the corpus, and what the features of a context add to them."""
 
-    groups: np.ndarray  # ROWS x SIDE
-    classes: np.ndarray  # (ROWS * SIDE) x SIDE
+    prior: np.ndarray  # choices x SIDE
+    table: np.ndarray  # ROWS x SIDE
 
     @staticmethod
-    def zero() -> Weights:
-        return Weights(np.zeros((ROWS, SIDE), np.float32), np.zeros((ROWS * SIDE, SIDE), np.float32))
-
-    def log_probability(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each class in its context."""
-        out = np.empty(len(classes))
-        for at in range(0, len(classes), BATCH):
-            f, c = features[at : at + BATCH], classes[at : at + BATCH]
-            group, inner = np.divmod(c, SIDE)
-            total = np.zeros(len(c))
-            for table, rows, hit in ((self.groups, f, group), (self.classes, f * SIDE + group[:, None], inner)):
-                logits = table[rows[:, 0]]
-                for i in range(1, FEATURES):
-                    logits += table[rows[:, i]]
-                top = logits.max(axis=1)
-                total += logits[np.arange(len(c)), hit] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
-            out[at : at + BATCH] = total / np.log(10)
+    def zero(prior: np.ndarray) -> Weights:
+        return Weights(prior, np.zeros((ROWS, SIDE), np.float32))
+
+    def logits(self, choice: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        out = self.prior[choice]
+        for i in range(FEATURES):
+            out += self.table[rows[:, i]]
         return out
 
-    def learn(self, features: np.ndarray, classes: np.ndarray, seen: list[np.ndarray]) -> None:
+    def log_probability(self, features: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each place in its context."""
+        out = np.zeros(len(places))
+        for at in range(0, len(places), BATCH):
+            part = slice(at, at + BATCH)
+            for choice, rows, chosen in choices(features[part], places[part]):
+                logits = self.logits(choice, rows)
+                top = logits.max(axis=1)
+                out[part] += logits[np.arange(len(chosen)), chosen] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+        return out / np.log(10)
+
+    def learn(self, features: np.ndarray, places: np.ndarray, seen: np.ndarray) -> None:
         """One pass of gradient steps; ``seen`` holds the squared gradients that damp later steps."""
-        for at in range(0, len(classes), BATCH):
-            f, c = features[at : at + BATCH], classes[at : at + BATCH]
-            group, inner = np.divmod(c, SIDE)
-            for k, (table, rows, hit) in enumerate(((self.groups, f, group), (self.classes, f * SIDE + group[:, None], inner))):
-                error = -_softmax(table[rows].sum(axis=1))
-                error[np.arange(len(c)), hit] += 1
+        for at in range(0, len(places), BATCH):
+            part = slice(at, at + BATCH)
+            for choice, rows, chosen in choices(features[part], places[part]):
+                error = -_softmax(self.logits(choice, rows))
+                error[np.arange(len(chosen)), chosen] += 1
                 order = np.argsort(rows, axis=None, kind="stable")
                 flat = rows.reshape(-1)[order]
                 first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
                 gradient = np.add.reduceat(error[order // FEATURES], first, axis=0)
                 touched = flat[first]
-                seen[k][touched] += gradient**2
-                table[touched] += STEP * gradient / np.sqrt(seen[k][touched] + 1)
+                seen[touched] += gradient**2
+                self.table[touched] += STEP * gradient / np.sqrt(seen[touched] + 1)
 
 
-def train(texts: DataFrame) -> Weights:
+def train(texts: DataFrame, prior: np.ndarray) -> Weights:
     """Train on the texts of at most MAX_TRAINING_TEXTS rows, those with the lowest hash of doc_id."""
     key = F.xxhash64(F.col("doc_id").cast("string"))
     last = texts.select(key.alias("key")).orderBy("key").limit(MAX_TRAINING_TEXTS).agg(F.max("key")).first()[0]
     if last is None:
-        return Weights.zero()
+        return Weights.zero(prior)
     chosen = stored(texts.where(key <= last).select("text").repartition(TRAINING_TASKS))
-    weights = Weights.zero()
+    weights = Weights.zero(prior)
+    columns = [f"w{i}" for i in range(SIDE)]
     for _ in range(ROUNDS):
         start = weights
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Weights(start.groups.copy(), start.classes.copy())
-            seen, words = [np.zeros_like(own.groups), np.zeros_like(own.classes)], 0
+            own, codes, words = Weights(start.prior, start.table.copy()), Codes([]), 0
+            seen = np.zeros_like(own.table)
             for batch in batches:
-                texts = [words_of(t) for t in batch["text"].to_pylist()]
-                classes = np.array([class_of(w) for t in texts for w in t], np.int64)
-                starts = np.cumsum([0, *map(len, texts)])[:-1]
-                own.learn(contexts(classes, starts), classes, seen)
-                words += len(classes)
-            if words:
-                yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([own.groups.tobytes()]), pa.array([own.classes.tobytes()])], ["words", "groups", "classes"])
-
-        # A few tasks' weights of a fixed size each.
-        found = chosen.mapInArrow(improve, "words long, groups binary, classes binary").collect()
-        total = sum(r.words for r in found)
-        mean = lambda name, like: sum(np.frombuffer(r[name], np.float32).reshape(like.shape) * np.float32(r.words / total) for r in found)
-        weights = Weights(mean("groups", start.groups), mean("classes", start.classes))
+                for at in range(0, batch.num_rows, PART):
+                    texts = [words_of(t) for t in batch["text"].slice(at, PART).to_pylist()]
+                    code = np.array([codes[w] for t in texts for w in t])
+                    starts = np.cumsum([0, *map(len, texts)])[:-1]
+                    own.learn(contexts(np.array(codes.hashes)[code], starts), np.array(codes.places)[code], seen)
+                    words += len(code)
+                    codes.forget_new()
+            rows = np.flatnonzero(seen.any(axis=1))
+            change = (own.table[rows] - start.table[rows]).astype(float) * words
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(rows), float(words))), *map(pa.array, change.T)], ["row", "words", *columns])
+
+        # A row's change is averaged over the tasks that met its features, so rare contexts keep their weight.
+        changes = chosen.mapInArrow(improve, f"row long, words double, {', '.join(f'{c} double' for c in columns)}")
+        mean = changes.groupBy("row").agg(*[(F.sum(c) / F.sum("words")).cast("float").alias(c) for c in columns]).toArrow()
+        weights = Weights(prior, start.table.copy())
+        weights.table[mean["row"].to_numpy()] += np.stack([mean[c].to_numpy() for c in columns], axis=1)
     return weights
 
 
@@ -193,19 +224,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model); keeps all columns but text.
     """
     counts = stored(word_counts(training))
-    by_class = {r["class"]: (r.n, r.words) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
-    tokens, vocabulary = (sum(v[i] for v in by_class.values()) for i in (0, 1))
-    in_class = np.array([np.log10(sum(by_class.get(k, (0, 0))) + 1) for k in range(SIDE * SIDE)])
+    sizes = counts.groupBy("place").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toArrow()  # at most PLACES rows
+    tokens, vocabulary = (int(sizes[c].to_numpy().sum()) for c in ("n", "words"))
+    in_place = np.zeros(PLACES)
+    in_place[sizes["place"].to_numpy()] = sizes["n"].to_numpy() + sizes["words"].to_numpy()
+    prior, in_place = prior_of(in_place), np.log10(in_place + 1)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    weights = train(training)
+    weights = train(training, prior)
     words = [bytes(r.word) for r in frequent]
     log_counts = np.log10(np.array([r.n for r in frequent], float) + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(words)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                yield part_scores(batch.slice(at, 200), codes)
+            for at in range(0, batch.num_rows, PART):
+                yield part_scores(batch.slice(at, PART), codes)
                 codes.forget_new()
 
     def part_scores(batch: pa.RecordBatch, codes: Codes) -> pa.RecordBatch:
@@ -213,8 +246,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         lengths = np.array([len(t) for t in texts])
         starts = np.cumsum(lengths) - lengths
         code = np.fromiter((codes[w] for t in texts for w in t), np.int64, lengths.sum())
-        classes = np.array(codes.classes)[code]
-        in_context = weights.log_probability(contexts(classes, starts), classes) - in_class[classes]
+        places = np.array(codes.places)[code]
+        in_context = weights.log_probability(contexts(np.array(codes.hashes)[code], starts), places) - in_place[places]
         known = code < codes.known
         counted = np.where(known, np.append(log_counts, 0)[np.minimum(code, codes.known)], 0)
         rare, rare_n = [], []
