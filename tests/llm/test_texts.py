@@ -169,6 +169,15 @@ def test_language_model_tells_words_of_equal_ending_and_frequency_apart(spark):
     assert got[901].score > got[900].score + 5
 
 
+def test_language_model_learns_contexts_from_every_text(spark):
+    """Made-up sentences: a word pair that only one of 5,000 texts holds is likelier in its order."""
+    rare = spark.range(5000).orderBy(F.xxhash64(F.col("id").cast("string")).desc()).first().id
+    table = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == rare, F.repeat(F.lit("kilo lima mike "), 40)).otherwise("a b").alias("text"))
+    asked = spark.createDataFrame([(1, "kilo lima mike " * 5), (2, "mike lima kilo " * 5)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(asked, table).collect()}
+    assert got[1] > got[2] + 1
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs):
     rows = sharding.shard_by_bytes(docs.where("length(text) < 1000 or text is null"), 3).collect()
     sizes, slots = Counter(), defaultdict(list)

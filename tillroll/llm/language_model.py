@@ -8,8 +8,8 @@ between.  The few words that share a place have their smoothed share in the corp
 
 Counts cover the whole corpus and stay distributed.  Only the most frequent words go
 to every task; the others are joined with their counts after the softmax is done.
-The weights are trained by rounds of gradient steps in parallel tasks, whose results
-are averaged.
+The weights are trained on all texts by rounds of gradient steps in parallel tasks, whose
+results are averaged.
 
 Texts are read as words between white space, A to Z in lower case, followed by an end
 mark.  A null text is empty and consists of its end mark.
@@ -33,12 +33,13 @@ END = b"\n"  # never part of a word
 SIDE = 16  # groups of classes, and classes in a group
 DEPTH = 5  # choices that lead to a word's place
 PLACES = SIDE**DEPTH
-ROW_BITS = 18
+ROW_BITS = 17
 ROWS = 2**ROW_BITS  # hashed pairs of a context feature and a choice
 FEATURES = 4
 FREQUENT_WORDS = 50_000  # words whose counts every task holds
-MAX_TRAINING_TEXTS = 4_000  # texts that the context weights are trained on
-TRAINING_TASKS, ROUNDS, STEP = 8, 4, 0.5
+ROUNDS, STEP = 4, 0.5
+TASK_WORDS = 2_000_000  # a training task's share, so that texts outweigh the weights it sends
+BLOCK = 512  # rows of the weights that are averaged together
 BATCH = 4096
 PART = 200  # texts whose features are held at a time
 FLUSH = 500_000  # different words that a task counts before it hands them on
@@ -181,15 +182,20 @@ class Weights:
                 self.table[touched] += STEP * gradient / np.sqrt(seen[touched] + 1)
 
 
-def train(texts: DataFrame, prior: np.ndarray) -> Weights:
-    """Train on the texts of at most MAX_TRAINING_TEXTS rows, those with the lowest hash of doc_id."""
-    key = F.xxhash64(F.col("doc_id").cast("string"))
-    last = texts.select(key.alias("key")).orderBy("key").limit(MAX_TRAINING_TEXTS).agg(F.max("key")).first()[0]
-    if last is None:
-        return Weights.zero(prior)
-    chosen = stored(texts.where(key <= last).select("text").repartition(TRAINING_TASKS))
+def train(texts: DataFrame, prior: np.ndarray, words: int) -> Weights:
+    """Train on all texts, of so many words: in each round every task passes once over its part."""
+    chosen = stored(texts.select("text").repartition(-(-words // TASK_WORDS) or 1))
     weights = Weights.zero(prior)
-    columns = [f"w{i}" for i in range(SIDE)]
+
+    def mean(block: pa.Table) -> pa.Table:
+        # A row's change is averaged over the tasks that met its features, so rare contexts keep their weight.
+        total, met = np.zeros((BLOCK, SIDE)), np.full((BLOCK, 1), 1e-9)
+        for n, change in zip(block["words"].to_pylist(), block["change"].to_pylist()):
+            change = np.frombuffer(change, np.float16).reshape(BLOCK, SIDE).astype(float)
+            total += n * change
+            met += n * change.any(axis=1, keepdims=True)
+        return pa.table({"block": block["block"][:1], "change": pa.array([(total / met).astype(np.float32).tobytes()])})
+
     for _ in range(ROUNDS):
         start = weights
 
@@ -204,15 +210,15 @@ def train(texts: DataFrame, prior: np.ndarray) -> Weights:
                     own.learn(contexts(np.array(codes.hashes)[code], starts), np.array(codes.places)[code], seen)
                     words += len(code)
                     codes.forget_new()
-            rows = np.flatnonzero(seen.any(axis=1))
-            change = (own.table[rows] - start.table[rows]).astype(float) * words
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(rows), float(words))), *map(pa.array, change.T)], ["row", "words", *columns])
+            if words:
+                change = (own.table - start.table).astype(np.float16).reshape(-1, BLOCK * SIDE)
+                columns = np.arange(len(change)), np.full(len(change), words), [c.tobytes() for c in change]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "words", "change"])
 
-        # A row's change is averaged over the tasks that met its features, so rare contexts keep their weight.
-        changes = chosen.mapInArrow(improve, f"row long, words double, {', '.join(f'{c} double' for c in columns)}")
-        mean = changes.groupBy("row").agg(*[(F.sum(c) / F.sum("words")).cast("float").alias(c) for c in columns]).toArrow()
+        changes = chosen.mapInArrow(improve, "block long, words long, change binary")
         weights = Weights(prior, start.table.copy())
-        weights.table[mean["row"].to_numpy()] += np.stack([mean[c].to_numpy() for c in columns], axis=1)
+        for r in changes.groupBy("block").applyInArrow(mean, "block long, change binary").collect():  # ROWS / BLOCK rows
+            weights.table[r.block * BLOCK : (r.block + 1) * BLOCK] += np.frombuffer(r.change, np.float32).reshape(BLOCK, SIDE)
     return weights
 
 
@@ -230,7 +236,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     in_place[sizes["place"].to_numpy()] = sizes["n"].to_numpy() + sizes["words"].to_numpy()
     prior, in_place = prior_of(in_place), np.log10(in_place + 1)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    weights = train(training, prior)
+    weights = train(training, prior, tokens)
     words = [bytes(r.word) for r in frequent]
     log_counts = np.log10(np.array([r.n for r in frequent], float) + 1)
 
