@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language_model, mixing, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter, vector_search
+from tillroll.llm import language_id, language_model, mixing, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter, vector_search
 from tillroll.sources.tables import read_table
 
 
@@ -87,3 +87,12 @@ def run_language_model(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold_of(7) == 2
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return language_model.score_texts(docs, docs.where(~F.col("held_out")))
+
+
+def run_language_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language; a fifth of the rows is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(fold_of(5) == 0, F.lit(False))
+    judged = language_id.language(F.col("text"), language_id.learn_profiles(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), judged.alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
