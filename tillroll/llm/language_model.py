@@ -1,15 +1,15 @@
 """A hashed maximum-entropy language model, scored in numpy batches.
 
-The probability of a word is factored into five steps of 16 choices: two for its class,
-which goes by its ending, and three for its place in the class.  Each step is a softmax
-that starts from the corpus counts and adds weights of hashed features of the context:
-the last word, the last two, and each of the two before the last, skipping what is
-between.  The few words that share a place have their smoothed share in the corpus.
+The probability of a word is factored into two steps of 64 choices: its class, which goes by
+its ending, and its place in the class.  Each step is a softmax that starts from the corpus
+counts and adds weights of hashed features of the context: the last word, the last two, and
+the one before the last, skipping what is between.  Words that share a place have
+their smoothed share of it in the corpus.
 
 Counts cover the whole corpus and stay distributed.  Only the most frequent words go
 to every task; the others are joined with their counts after the softmax is done.
-The weights are trained on all texts by rounds of gradient steps in parallel tasks, whose
-results are averaged.
+The weights are trained on all texts, each read once: in each round parallel tasks take gradient
+steps over their part, and their changes are averaged.
 
 Texts are read as words between white space, A to Z in lower case, followed by an end
 mark.  A null text is empty and consists of its end mark.
@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 from tillroll.sources.tables import stored
 
 END = b"\n"  # never part of a word
-SIDE = 16  # groups of classes, and classes in a group
-DEPTH = 5  # choices that lead to a word's place
+SIDE = 64  # classes, and places in a class
+DEPTH = 2  # choices that lead to a word's place
 PLACES = SIDE**DEPTH
-ROW_BITS = 17
+ROW_BITS = 16
 ROWS = 2**ROW_BITS  # hashed pairs of a context feature and a choice
-FEATURES = 4
+FEATURES = 3
 FREQUENT_WORDS = 50_000  # words whose counts every task holds
-ROUNDS, STEP = 4, 0.5
+ROUNDS, STEP = 2, 0.5
 TASK_WORDS = 2_000_000  # a training task's share, so that texts outweigh the weights it sends
 BLOCK = 512  # rows of the weights that are averaged together
 BATCH = 4096
@@ -54,13 +54,13 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def class_of(word: bytes) -> int:
-    """Words with the same ending share a class; classes with the same last byte share a group."""
-    return crc32(word[-1:]) % SIDE * SIDE + crc32(word[-2:]) % SIDE
+    """Words with the same ending share a class."""
+    return crc32(word[-2:]) % SIDE
 
 
 def place_of(word: bytes) -> int:
-    """The class and, within it, one of 4096 places."""
-    return class_of(word) * SIDE**3 + crc32(word) % SIDE**3
+    """The class and, within it, one of SIDE places."""
+    return class_of(word) * SIDE + crc32(word) % SIDE
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """
     n = len(hashes)
     place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    last, second, third = (np.where(place >= i, np.roll(hashes, i) + 1, 0).astype(np.uint64) for i in (1, 2, 3))
-    keys = np.stack([last, last * _odd[0] + second, second, third], axis=1)
+    last, second = (np.where(place >= i, np.roll(hashes, i) + 1, 0).astype(np.uint64) for i in (1, 2))
+    keys = np.stack([last, last * _odd[0] + second, second], axis=1)
     return (keys * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)) * _odd[1]
 
 
@@ -124,7 +124,7 @@ def choices(features: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarr
         choice = (SIDE**k - 1) // (SIDE - 1) + above
         mixed = features + (choice.astype(np.uint64) * _odd[2])[:, None]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * _odd[0]
-        yield choice, (mixed >> np.uint64(64 - ROW_BITS)).astype(np.int64), chosen
+        yield choice, (mixed >> np.uint64(64 - ROW_BITS)).astype(np.uint16), chosen
 
 
 def prior_of(sizes: np.ndarray) -> np.ndarray:
@@ -133,11 +133,6 @@ def prior_of(sizes: np.ndarray) -> np.ndarray:
     return np.log(np.concatenate(steps) + 1).astype(np.float32)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    out = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return out / out.sum(axis=1, keepdims=True)
-
-
 @dataclass
 class Weights:
     """The logits of each choice by the corpus, and what the features of a context add to them."""
@@ -152,7 +147,7 @@ class Weights:
     def logits(self, choice: np.ndarray, rows: np.ndarray) -> np.ndarray:
         out = self.prior[choice]
         for i in range(FEATURES):
-            out += self.table[rows[:, i]]
+            out += self.table.take(rows[:, i], axis=0)
         return out
 
     def log_probability(self, features: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -167,25 +162,46 @@ class Weights:
         return out / np.log(10)
 
     def learn(self, features: np.ndarray, places: np.ndarray, seen: np.ndarray) -> None:
-        """One pass of gradient steps; ``seen`` holds the squared gradients that damp later steps."""
+        """One pass of gradient steps; ``seen`` holds the squared gradients of each row, which damp later steps."""
         for at in range(0, len(places), BATCH):
             part = slice(at, at + BATCH)
             for choice, rows, chosen in choices(features[part], places[part]):
-                error = -_softmax(self.logits(choice, rows))
+                error = self.logits(choice, rows)
+                error -= error.max(axis=1, keepdims=True)
+                np.exp(error, out=error)
+                error /= -error.sum(axis=1, keepdims=True)
                 error[np.arange(len(chosen)), chosen] += 1
-                order = np.argsort(rows, axis=None, kind="stable")
-                flat = rows.reshape(-1)[order]
-                first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-                gradient = np.add.reduceat(error[order // FEATURES], first, axis=0)
-                touched = flat[first]
-                seen[touched] += gradient**2
-                self.table[touched] += STEP * gradient / np.sqrt(seen[touched] + 1)
-
-
-def train(texts: DataFrame, prior: np.ndarray, words: int) -> Weights:
-    """Train on all texts, of so many words: in each round every task passes once over its part."""
-    chosen = stored(texts.select("text").repartition(-(-words // TASK_WORDS) or 1))
+                touched, gradient = sum_by_row(rows, error)
+                seen[touched] += np.einsum("ij,ij->i", gradient, gradient)
+                self.table[touched] += gradient * (STEP / np.sqrt(seen[touched] + 1))[:, None]
+
+
+def sum_by_row(rows: np.ndarray, values: np.ndarray, layers: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in ``rows`` and, for each, the sum of ``values`` over the lines that hold it.
+
+    First lines are added for all numbers together, then second lines, and so on; the few
+    numbers with still more lines are finished one by one.
+    """
+    order = np.argsort(rows, axis=None, kind="stable")
+    flat = rows.reshape(-1)[order]
+    lines = order // rows.shape[1]
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    times = np.diff(np.append(first, len(flat)))
+    by_times = np.argsort(-times, kind="stable")
+    first, times = first[by_times], times[by_times]
+    total = values.take(lines[first], axis=0)
+    for layer in range(1, layers):
+        more = np.searchsorted(-times, -layer)
+        total[:more] += values.take(lines[first[:more] + layer], axis=0)
+    for i in range(np.searchsorted(-times, -layers)):
+        total[i] += values.take(lines[first[i] + layers : first[i] + times[i]], axis=0).sum(axis=0)
+    return flat[first], total
+
+
+def train(texts: DataFrame, prior: np.ndarray, words: int, frequent: list[bytes]) -> Weights:
+    """Train on all texts, of so many words: each round takes its share of them in parallel tasks."""
     weights = Weights.zero(prior)
+    tasks = -(-words // (ROUNDS * TASK_WORDS)) or 1
 
     def mean(block: pa.Table) -> pa.Table:
         # A row's change is averaged over the tasks that met its features, so rare contexts keep their weight.
@@ -196,18 +212,18 @@ def train(texts: DataFrame, prior: np.ndarray, words: int) -> Weights:
             met += n * change.any(axis=1, keepdims=True)
         return pa.table({"block": block["block"][:1], "change": pa.array([(total / met).astype(np.float32).tobytes()])})
 
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         start = weights
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, codes, words = Weights(start.prior, start.table.copy()), Codes([]), 0
-            seen = np.zeros_like(own.table)
+            own, codes, words = Weights(start.prior, start.table.copy()), Codes(frequent), 0
+            seen = np.zeros(ROWS, np.float32)
             for batch in batches:
                 for at in range(0, batch.num_rows, PART):
                     texts = [words_of(t) for t in batch["text"].slice(at, PART).to_pylist()]
-                    code = np.array([codes[w] for t in texts for w in t])
-                    starts = np.cumsum([0, *map(len, texts)])[:-1]
-                    own.learn(contexts(np.array(codes.hashes)[code], starts), np.array(codes.places)[code], seen)
+                    lengths = np.array([len(t) for t in texts])
+                    code = np.fromiter((codes[w] for t in texts for w in t), np.int64, lengths.sum())
+                    own.learn(contexts(np.array(codes.hashes)[code], np.cumsum(lengths) - lengths), np.array(codes.places)[code], seen)
                     words += len(code)
                     codes.forget_new()
             if words:
@@ -215,7 +231,8 @@ def train(texts: DataFrame, prior: np.ndarray, words: int) -> Weights:
                 columns = np.arange(len(change)), np.full(len(change), words), [c.tobytes() for c in change]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "words", "change"])
 
-        changes = chosen.mapInArrow(improve, "block long, words long, change binary")
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text").coalesce(tasks)
+        changes = share.mapInArrow(improve, "block long, words long, change binary")
         weights = Weights(prior, start.table.copy())
         for r in changes.groupBy("block").applyInArrow(mean, "block long, change binary").collect():  # ROWS / BLOCK rows
             weights.table[r.block * BLOCK : (r.block + 1) * BLOCK] += np.frombuffer(r.change, np.float32).reshape(BLOCK, SIDE)
@@ -227,8 +244,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Adds n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10
     probability by smoothed word counts alone) and score (log10 probability by the
-    model); keeps all columns but text.
+    model); keeps all other columns but text, and replaces those of the same names.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     counts = stored(word_counts(training))
     sizes = counts.groupBy("place").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toArrow()  # at most PLACES rows
     tokens, vocabulary = (int(sizes[c].to_numpy().sum()) for c in ("n", "words"))
@@ -236,8 +254,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     in_place[sizes["place"].to_numpy()] = sizes["n"].to_numpy() + sizes["words"].to_numpy()
     prior, in_place = prior_of(in_place), np.log10(in_place + 1)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    weights = train(training, prior, tokens)
     words = [bytes(r.word) for r in frequent]
+    weights = train(training, prior, tokens, words)
     log_counts = np.log10(np.array([r.n for r in frequent], float) + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
