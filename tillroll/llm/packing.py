@@ -18,10 +18,11 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,11 @@ from tillroll.sources.tables import stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+PART = 1000  # texts whose new words are encoded together
+BAR = "|"  # parts words that are encoded together; it is a token of its own
+# Texts with these are encoded whole: separators that the tokenizer doesn't take for white space, and its own marks.
+ODD_SIGNS = r"[\x1c-\x1f]|<\|"
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -40,7 +45,8 @@ class WordEncoder:
 
     The tokenizer drops white space and never joins words across it, so a text's
     ids are those of its words in a row.  Most words are frequent; their ids are
-    kept as bytes (little-endian, 32 bits).
+    kept as bytes (little-endian, 32 bits).  When the store is full, words that were not
+    used since it was last full are dropped.
     """
 
     def __init__(self, path: str):
@@ -48,59 +54,84 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = False
-        self.known: dict[str, bytes] = {}
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
+        self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
+        (self.bar,) = self.encode(BAR)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text that has all of them with a bar in between."""
+        if not words:
+            return []
+        ids = self.encode(f" {BAR} ".join(words))
+        ends = np.append(np.flatnonzero(ids == self.bar), len(ids)).tolist()
+        data = ids.tobytes()
+        return [data[4 * (begin + 1) : 4 * end] for begin, end in zip([-1, *ends], ends)]
+
+    def learn(self, words: list[str]) -> None:
+        """Store the ids of all these words."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known, self.earlier = {"": b""}, self.known
+        # The tokenizer splits letters from other signs, so "word," is "word" and ",";
+        # that leaves far fewer different words.
+        parts = {w: _letters_and_tail(w) for w in self.unknown(words)}
+        missing = self.unknown({p for pair in parts.values() for p in pair if p})
+        barred = [w for w in missing if BAR in w]
+        missing = [w for w in missing if BAR not in w]
+        self.known.update(zip(missing, self.encode_words(missing)))
+        self.known.update((w, self.encode(w).tobytes()) for w in barred)
+        self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, (a, b) in parts.items() if b)
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of the words that are not stored; ones stored earlier are kept for longer."""
         new = [w for w in words if w not in self.known]
-        # The tokenizer ignores case and splits letters from other signs, so
-        # "Word," is "word" and ","; that leaves far fewer different words.
-        parts = [_letters_and_tail(w) for w in new]
-        missing = sorted({p for pair in parts for p in pair if p and p not in self.known})
-        self.known.update(zip(missing, self.encode_all(missing)))
-        self.known.update((w, self.known.get(a, b"") + self.known.get(b, b"")) for w, (a, b) in zip(new, parts))
-
-    def ids(self, text: str) -> bytes:
-        if _has_odd_breaks(text) or "<|" in text:
-            return self.encode_all([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        return [w for w in new if w not in self.earlier]
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        odd = pc.fill_null(pc.match_substring_regex(texts, ODD_SIGNS), False)
+        words = pc.utf8_split_whitespace(pc.ascii_lower(pc.if_else(odd, "", pc.fill_null(texts, ""))))
+        kinds = words.values.dictionary_encode()
+        different = kinds.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(different)
+        stored_ids = [self.known[w] for w in different]
+        lengths = np.fromiter(map(len, stored_ids), np.int64, len(different)) // 4
+        starts = np.cumsum(lengths) - lengths
+        kind = kinds.indices.to_numpy()
+        n = lengths[kind]
+        ends = np.append(0, np.cumsum(n))
+        places = np.repeat(starts[kind] - ends[:-1], n) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(stored_ids), "<u4")[places]
+        found = np.split(ids, ends[words.offsets.to_numpy()][1:-1]) if len(texts) else []
+        for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+            found[i] = self.encode(texts[i].as_py())
+        return found
 
 
 def _letters_and_tail(word: str) -> tuple[str, str]:
     letters = word.rstrip(".,;:!?")
-    if letters.isascii() and letters.isalpha():
-        return letters.lower(), word[len(letters) :]
+    if letters and letters.isascii() and letters.isalpha():
+        return letters, word[len(letters) :]
     return word, ""
 
 
-def _has_odd_breaks(text: str) -> bool:
-    """Characters that str.split() takes for white space and the tokenizer doesn't."""
-    return any(c in text for c in "\x1c\x1d\x1e\x1f")
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of each document's pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only slow its neighbours
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
-        end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        end = np.array([END_ID], "<u4")
+        for batch in (whole.slice(at, PART) for whole in batches for at in range(0, whole.num_rows, PART)):
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.ids(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"])):
+                ids = np.append(ids, end)
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    part = ids[at : at + length]
+                    rows.append((doc, piece, at, len(part), zlib.crc32(part)))
             columns = list(zip(*rows)) or [()] * 5
             types = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"])
