@@ -1,6 +1,6 @@
 """A hashed maximum-entropy language model, scored in numpy batches.
 
-The probability of a word is factored into two steps of 64 choices: its class, which goes by
+The probability of a word is factored into two steps of 48 choices: its class, which goes by
 its ending, and its place in the class.  Each step is a softmax that starts from the corpus
 counts and adds weights of hashed features of the context: the last word, the last two, and
 the one before the last, skipping what is between.  Words that share a place have
@@ -30,17 +30,18 @@ from pyspark.sql import functions as F
 from tillroll.sources.tables import stored
 
 END = b"\n"  # never part of a word
-SIDE = 64  # classes, and places in a class
+SIDE = 48  # classes, and places in a class
 DEPTH = 2  # choices that lead to a word's place
 PLACES = SIDE**DEPTH
 ROW_BITS = 16
 ROWS = 2**ROW_BITS  # hashed pairs of a context feature and a choice
 FEATURES = 3
+MAX_LOGIT = 80  # its exponential is still a finite float
 FREQUENT_WORDS = 50_000  # words whose counts every task holds
 ROUNDS, STEP = 2, 0.5
 TASK_WORDS = 2_000_000  # a training task's share, so that texts outweigh the weights it sends
 BLOCK = 512  # rows of the weights that are averaged together
-BATCH = 4096
+BATCH = 8192
 PART = 200  # texts whose features are held at a time
 FLUSH = 500_000  # different words that a task counts before it hands them on
 
@@ -130,7 +131,8 @@ def choices(features: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarr
 def prior_of(sizes: np.ndarray) -> np.ndarray:
     """Logits of all choices by the corpus alone; ``sizes`` are the smoothed counts of the places."""
     steps = [sizes.reshape(SIDE ** (k + 1), -1).sum(axis=1).reshape(-1, SIDE) for k in range(DEPTH)]
-    return np.log(np.concatenate(steps) + 1).astype(np.float32)
+    logits = np.log(np.concatenate(steps) + 1)
+    return (logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))).astype(np.float32)
 
 
 @dataclass
@@ -145,10 +147,10 @@ class Weights:
         return Weights(prior, np.zeros((ROWS, SIDE), np.float32))
 
     def logits(self, choice: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        out = self.prior[choice]
+        out = self.prior.take(choice, axis=0)
         for i in range(FEATURES):
             out += self.table.take(rows[:, i], axis=0)
-        return out
+        return np.minimum(out, MAX_LOGIT, out=out)
 
     def log_probability(self, features: np.ndarray, places: np.ndarray) -> np.ndarray:
         """log10 of the probability of each place in its context."""
@@ -157,8 +159,8 @@ class Weights:
             part = slice(at, at + BATCH)
             for choice, rows, chosen in choices(features[part], places[part]):
                 logits = self.logits(choice, rows)
-                top = logits.max(axis=1)
-                out[part] += logits[np.arange(len(chosen)), chosen] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+                out[part] += logits[np.arange(len(chosen)), chosen]
+                out[part] -= np.log(np.exp(logits, out=logits).sum(axis=1))
         return out / np.log(10)
 
     def learn(self, features: np.ndarray, places: np.ndarray, seen: np.ndarray) -> None:
@@ -167,7 +169,6 @@ class Weights:
             part = slice(at, at + BATCH)
             for choice, rows, chosen in choices(features[part], places[part]):
                 error = self.logits(choice, rows)
-                error -= error.max(axis=1, keepdims=True)
                 np.exp(error, out=error)
                 error /= -error.sum(axis=1, keepdims=True)
                 error[np.arange(len(chosen)), chosen] += 1
