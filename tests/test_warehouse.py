@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import warehouse
+from tillroll.sources import versions
 from tillroll.sources.tables import RAW_COLUMNS, ingest_csv, raw_lines
+from tillroll.sources.versions import published
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -34,12 +36,11 @@ def test_ingest_csv_reads_text_and_doubled_quotes(spark):
 
 def test_empty_source_fails_before_replacing(spark, sf_small):
     out = tempfile.mkdtemp(prefix="tillroll-ingest-")
-    target = os.path.join(out, "raw")
-    warehouse.ingest(spark, raw_lines(spark, sf_small), target).collect()
-    before = spark.read.parquet(target).count()
+    warehouse.ingest(spark, raw_lines(spark, sf_small), out).collect()
+    before = published(spark, out, "raw_invoice_lines").count()
     with pytest.raises(ValueError):
-        warehouse.ingest(spark, raw_lines(spark, sf_small).limit(0), target)
-    assert spark.read.parquet(target).count() == before
+        warehouse.ingest(spark, raw_lines(spark, sf_small).limit(0), out)
+    assert published(spark, out, "raw_invoice_lines").count() == before
 
 
 def test_failed_check_blocks_publishing(spark, sf_small):
@@ -47,7 +48,7 @@ def test_failed_check_blocks_publishing(spark, sf_small):
     good = raw_lines(spark, sf_small)
     report, checks, _ = warehouse.build(spark, good, out)
     assert all(r["published"] for r in report.collect())
-    published_before = spark.read.parquet(os.path.join(out, "clean_order_lines")).count()
+    published_before = published(spark, out, "clean_order_lines").count()
     # A made-up customer id with a fraction is not a guest but has no usable id.
     damaged = good.withColumn("CustomerID", F.when(F.col("InvoiceNo") == F.lit(good.first()["InvoiceNo"]), F.lit("12.5")).otherwise(F.col("CustomerID")))
     report, checks, _ = warehouse.build(spark, damaged, out)
@@ -56,16 +57,16 @@ def test_failed_check_blocks_publishing(spark, sf_small):
     assert "not_null_customer_id" in failed
     assert flags["clean_order_lines"] is False and flags["revenue_kpis"] is False and flags["recommendations"] is False
     assert flags["staged_transactions"] is True
-    assert spark.read.parquet(os.path.join(out, "clean_order_lines")).count() == published_before
+    assert published(spark, out, "clean_order_lines").count() == published_before
 
 
 def test_extracts_are_headed_csv_with_counted_rows(spark, sf_mid):
     out = tempfile.mkdtemp(prefix="tillroll-export-")
-    _, _, published = warehouse.build(spark, raw_lines(spark, sf_mid), out)
+    _, _, tables = warehouse.build(spark, raw_lines(spark, sf_mid), out)
     with pytest.raises(ValueError):
-        warehouse.export_extracts(spark, warehouse.marts_for_export(published), out)
+        warehouse.export_extracts(spark, warehouse.marts_for_export(tables), os.path.dirname(os.path.dirname(tables["revenue_kpis"].inputFiles()[0].removeprefix("file://"))))
     out = os.path.join(out, "extracts")
-    report = {r["extract"]: r["rows"] for r in warehouse.export_extracts(spark, warehouse.marts_for_export(published), out).collect()}
+    report = {r["extract"]: r["rows"] for r in warehouse.export_extracts(spark, warehouse.marts_for_export(tables), out).collect()}
     assert set(report) == {name for name, *_ in warehouse.EXTRACTS}
     assert report["top_affinity"] <= 200 and report["crosssell_opportunity"] <= 15
     for name, rows in report.items():
@@ -91,12 +92,12 @@ def test_refresh_twice_gives_identical_outputs(spark, sf_small):
     first = warehouse.refresh_all(spark, lambda: source, out).collect()
     assert [r["status"] for r in first] == ["ok"] * 4
     assert [r["outputs"] for r in first] == [1, 8, 7, 1]
-    kpis_1 = spark.read.parquet(os.path.join(out, "revenue_kpis")).collect()
-    plan_1 = spark.read.parquet(os.path.join(out, "experiment_plan")).collect()
+    kpis_1 = published(spark, out, "revenue_kpis").collect()
+    plan_1 = published(spark, out, "experiment_plan").collect()
     second = warehouse.refresh_all(spark, lambda: source, out).collect()
     assert first == second
-    assert sorted(kpis_1) == sorted(spark.read.parquet(os.path.join(out, "revenue_kpis")).collect())
-    assert plan_1 == spark.read.parquet(os.path.join(out, "experiment_plan")).collect()
+    assert sorted(kpis_1) == sorted(published(spark, out, "revenue_kpis").collect())
+    assert plan_1 == published(spark, out, "experiment_plan").collect()
 
 
 def test_refresh_reports_a_missing_source(spark, tmp_path):
@@ -108,3 +109,38 @@ def test_refresh_reports_a_missing_source(spark, tmp_path):
 def test_export_names_what_the_checks_held_back():
     with pytest.raises(ValueError, match="held back.*recommendations"):
         warehouse.marts_for_export({})
+
+
+def test_a_build_that_stops_leaves_all_old_tables(spark, sf_small, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    warehouse.build(spark, raw_lines(spark, sf_small), out)
+    names = [name for name, _ in warehouse.BUILD_ORDER if name != "staged_transactions"]
+    before = {name: published(spark, out, name).inputFiles() for name in names}
+    half = raw_lines(spark, sf_small).sample(0.5, seed=1)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    for step in (warehouse.quality, "quality_report"), (warehouse, "switch"):
+        with monkeypatch.context() as m:
+            m.setattr(*step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                warehouse.build(spark, half, out)
+        assert {name: published(spark, out, name).inputFiles() for name in names} == before
+    warehouse.build(spark, half, out)
+    after = {name: published(spark, out, name) for name in names}
+    assert all(after[name].inputFiles() != before[name] for name in names)
+    assert len(versions.unused_versions(spark, out)) == 3
+    assert after["clean_order_lines"].count() < spark.read.parquet(*before["clean_order_lines"]).count()
+
+
+def test_only_one_of_two_switches_at_a_time_succeeds(spark, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    versions.replace_table(spark.range(3), out, "numbers")
+    monkeypatch.setattr(versions, "_latest", lambda *args: (0, {}))
+    with pytest.raises(RuntimeError, match="same time"):
+        versions.replace_table(spark.range(5), out, "numbers")
+    monkeypatch.undo()
+    assert published(spark, out, "numbers").count() == 3
+    with pytest.raises(ValueError, match="never published"):
+        published(spark, out, "letters")

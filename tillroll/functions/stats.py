@@ -1,7 +1,6 @@
 """Statistical functions for experiment analysis.
 
-The normal tail is a Column expression (it runs inside codegen on every
-aggregated row).  Student's t tail and the power of a t-test need special
+The normal tail is a Column expression and needs no Python worker.  Student's t tail and the power of a t-test need special
 functions; they are small numpy helpers applied through pandas UDFs, and
 only ever to already-aggregated rows (one per experiment or group).
 """
@@ -31,10 +30,24 @@ Z_ALPHA = NormalDist().inv_cdf(1 - ALPHA)
 Z_POWER = NormalDist().inv_cdf(POWER)
 
 
-@pandas_udf(DoubleType())
-def normal_upper_tail(z: pd.Series) -> pd.Series:
-    """1 - Phi(z) for aggregated rows, exact far into the tail (NULL for NULL)."""
-    return pd.Series([None if pd.isna(v) else math.erfc(v / math.sqrt(2)) / 2 for v in z], dtype="float64")
+def normal_upper_tail(z: Column | str) -> Column:
+    """1 - Phi(z), exact to about 14 digits however far in the tail; NULL for NULL or NaN.
+
+    The integral behind the complementary error function is summed at midpoints, which
+    for this integrand errs by less than a double can hold once its one pole is allowed for.
+    """
+    step = 0.5
+    points = [(n + 0.5) * step for n in range(13)]
+
+    def tail(z: Column) -> Column:
+        x = F.abs(z) / math.sqrt(2)
+        terms = [math.exp(-p * p) / (x * x + p * p) for p in points]
+        area = sum(terms[1:], terms[0]) * x * F.exp(-x * x) * (2 * step / math.pi)
+        pole = F.when(x < math.pi / step, 2 / (F.exp(x * (2 * math.pi / step)) + 1)).otherwise(0.0)
+        return F.when(~F.isnan(z), F.when(z < 0, 1 - (area + pole) / 2).otherwise((area + pole) / 2))
+
+    # Inside a lambda the statistic is worked out once, not for each term.
+    return F.transform(F.array(z), tail)[0]
 
 
 def pooled_z(x_c: Column, n_c: Column, x_t: Column, n_t: Column) -> Column:

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money_units
@@ -57,6 +55,37 @@ def examples(days: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
+def fit_logistic(known: DataFrame, names: list[str], ridge: float = 1.0, steps: int = 25) -> np.ndarray:
+    """Weights of a constant and the named features, by Newton's method.
+
+    Each step needs only sums of products of features, which Spark adds up in one pass.
+    """
+    x = [F.lit(1.0), *[F.col(n) for n in names]]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    weights = np.zeros(len(x))
+    for _ in range(steps):
+        chance = probability(weights, names)
+        with_chance = known.withColumn("_p", chance).withColumn("_v", F.col("_p") * (1 - F.col("_p")))
+        slopes = [F.sum(c * (F.col("bought").cast("double") - F.col("_p"))) for c in x]
+        sums = list(with_chance.agg(*slopes, *[F.sum(x[i] * x[j] * F.col("_v")) for i, j in pairs]).first())
+        curve = ridge * np.eye(len(x))
+        for (i, j), value in zip(pairs, sums[len(x) :]):
+            curve[i, j] += value
+            curve[j, i] = curve[i, j]
+        change = np.linalg.solve(curve, np.array(sums[: len(x)]) - ridge * weights)
+        weights += change
+        if np.abs(change).max() < 1e-6:
+            break
+    return weights
+
+
+def probability(weights: np.ndarray, names: list[str]) -> Column:
+    score = F.lit(float(weights[0]))
+    for weight, name in zip(weights[1:], names):
+        score = score + float(weight) * F.col(name)
+    return 1 / (1 + F.exp(-score))
+
+
 def repurchase_forecast(days: DataFrame, at: date) -> DataFrame:
     """Chance that each customer seen before ``at`` buys in the 90 days from then on.
 
@@ -66,12 +95,8 @@ def repurchase_forecast(days: DataFrame, at: date) -> DataFrame:
     """
     known = stored(examples(days.where(F.col("day") < F.lit(at)), [at - timedelta(HORIZON_DAYS * i) for i in range(1, TRAINING_DATES + 1)]))
     n, bought = known.agg(F.count(F.lit(1)), F.count_if("bought")).first()
-    asked = examples(days, [at])
+    asked = stored(examples(days, [at]))
     if bought in (0, n):
         return asked.select("customer_id", F.lit((bought + 1) / (n + 2)).alias("probability"), "bought")
     names = [c for c in known.columns if c not in ("customer_id", "bought")]
-    assemble = VectorAssembler(inputCols=names, outputCol="features").transform
-    model = LogisticRegression(labelCol="label", regParam=0.001, maxIter=200, tol=1e-8).fit(
-        assemble(known.withColumn("label", F.col("bought").cast("double")))
-    )
-    return model.transform(assemble(asked)).select("customer_id", vector_to_array("probability")[1].alias("probability"), "bought")
+    return asked.select("customer_id", probability(fit_logistic(known, names), names).alias("probability"), "bought")

@@ -226,3 +226,39 @@ def net_order_revenue(lines: DataFrame, staged: DataFrame, links: DataFrame) ->
         money(F.col("credited")).alias("credited"),
         money(F.col("gross") - F.col("credited")).alias("net_revenue"),
     )
+
+
+BRIDGE = ("opening", "gained", "regained", "grown", "shrunk", "lost", "closing")
+
+
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Each quarter's change in revenue by customers gained, regained, grown, shrunk and lost.
+
+    A quarter is compared with the latest earlier one that has sales to known customers.
+    ``opening`` plus the five changes gives ``closing``.
+    """
+    quarter = F.trunc(F.to_date("invoice_ts"), "quarter").alias("quarter")
+    spent = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id", quarter).agg(F.sum(money_units(F.col("line_revenue"))).alias("now"))
+    # One row per quarter: numbering them takes a single small task.
+    quarters = spent.select("quarter").distinct().withColumn("n", F.row_number().over(Window.orderBy("quarter")))
+    own = Window.partitionBy("customer_id").orderBy("n")
+    seen = spent.join(F.broadcast(quarters), "quarter").select(
+        "n", "now", F.lag("n").over(own).alias("n_before"), F.lag("now").over(own).alias("before"), F.lead("n").over(own).alias("n_after")
+    )
+    now, before, nothing = F.col("now"), F.col("before"), F.lit(None)
+    stayed = F.col("n_before") == F.col("n") - 1
+    change = now - before
+    part = lambda n, **amounts: F.struct(n.alias("n"), *[amounts.get(c, nothing).cast("long").alias(c) for c in BRIDGE])
+    here = part(
+        F.col("n"),
+        opening=F.when(stayed, before),
+        gained=F.when(F.col("n_before").isNull(), now),
+        regained=F.when(~stayed, now),
+        grown=F.when(stayed & (change > 0), change),
+        shrunk=F.when(stayed & (change < 0), change),
+        closing=now,
+    )
+    left = F.when(F.col("n_after").isNull() | (F.col("n_after") > F.col("n") + 1), part(F.col("n") + 1, opening=now, lost=-now))
+    parts = seen.select(F.explode(F.array(here, left)).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    sums = parts.groupBy("n").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in BRIDGE])
+    return quarters.join(sums, "n").select("quarter", *[round_half_away(units_to_money(F.col(c)), 2).alias(c) for c in BRIDGE])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, baskets, customers, experiments, quality, revenue, staging
+from ..operators import approx, baskets, customers, experiments, pricing, quality, revenue, sequences, staging, visits
 from ..sources.tables import raw_lines, read_table, stored
 
 
@@ -335,3 +335,23 @@ def run_customer_recommendations(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return baskets.product_bundles(basket_item_table(spark, base_dir))
+
+
+def run_price_in_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.price_in_effect(clean_lines(spark, base_dir))
+
+
+def run_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pricing.price_elasticity(clean_lines(spark, base_dir))
+
+
+def run_next_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sequences.next_purchases(clean_lines(spark, base_dir))
+
+
+def run_repurchase_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visits.repurchase_timing(clean_lines(spark, base_dir))
+
+
+def run_revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_bridge(clean_lines(spark, base_dir))

@@ -1,10 +1,10 @@
 """Building, checking, publishing and exporting the marts.
 
 ``build_marts`` rebuilds the fact table and the six marts in dependency
-order, runs the thirteen data checks on the freshly built copies, and only
-then replaces the published versions of datasets whose checks (and whose
-inputs' checks) passed.  Every stage overwrites its outputs from the raw
-table, so a rerun or a restart after a stop gives identical results.
+order, runs the thirteen data checks on them, and only then switches readers to the
+new version of the datasets whose checks (and whose inputs' checks) passed.
+A stop at any time leaves the published tables as they were, and a rerun
+gives identical results.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
-import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import baskets, customers, experiments, forecast, quality, revenue, staging
+from ..operators import baskets, customers, demand, experiments, forecast, quality, revenue, staging
 from ..sources.tables import RAW_COLUMNS, ensure_checkpoint_dir, raw_lines, read_table, require_columns, stored
+from ..sources.versions import new_version, replace_table, switch
+from ..sources.versions import published as published_table
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +64,8 @@ def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     return os.path.join(root, f"{os.path.basename(folder) or 'source'}-{digest}")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def ingest(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
-    """Land the source as an all-text raw table and return its profile.
+def ingest(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
+    """Land the source as the all-text table ``raw_invoice_lines`` and return its profile.
 
     The source must have the eight named columns; an empty source fails
     before anything is replaced.
@@ -77,41 +73,45 @@ def ingest(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
     raw = require_columns(source, RAW_COLUMNS, "source")
     raw = raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
     staging.source_gate(raw)
-    landed = _write(raw, target)
-    return staging.profile_source(landed)
+    return staging.profile_source(replace_table(raw, out_dir, "raw_invoice_lines"))
 
 
 def build(spark: SparkSession, raw: DataFrame, out_dir: str, min_pair_baskets: int = 25) -> tuple[DataFrame, DataFrame, dict]:
-    """Build all datasets into a scratch folder of this run, check them, publish.
+    """Build all datasets as a new version, check them, and switch to those that passed.
 
     Returns (build report, quality report, published tables).  A dataset
-    is published (its previous version replaced) only if no check on it or
-    on a dataset it is built from failed.
+    is published only if no check on it or on a dataset it is built from failed; the others
+    keep their previous version.  All switch at once, and a build that stops changes nothing.
     """
-    scratch = os.path.join(out_dir, f"_build-{uuid.uuid4().hex}")
+    version = new_version(out_dir)
     try:
-        return _build_in(spark, scratch, raw, out_dir, min_pair_baskets)
-    finally:
-        _remove_own_folder(spark, scratch)
+        return _build_in(spark, version, raw, out_dir, min_pair_baskets)
+    except Exception:
+        _remove_own_folder(spark, version)
+        raise
 
 
-def _build_in(spark: SparkSession, scratch: str, raw: DataFrame, out_dir: str, min_pair_baskets: int) -> tuple[DataFrame, DataFrame, dict]:
-    built: dict[str, DataFrame] = {}
+def _build_in(spark: SparkSession, version: str, raw: DataFrame, out_dir: str, min_pair_baskets: int) -> tuple[DataFrame, DataFrame, dict]:
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{version}/{name}")
+        return spark.read.parquet(f"{version}/{name}")
+
     staged = staging.stage_transactions(raw)
     staged.createOrReplaceTempView("staged_transactions")
-    built["staged_transactions"] = staged
-    lines = _write(staging.clean_order_lines(staged), os.path.join(scratch, "clean_order_lines"))
-    built["clean_order_lines"] = lines
-    built["revenue_kpis"] = _write(revenue.revenue_kpis(lines), os.path.join(scratch, "revenue_kpis"))
-    rfm = _write(revenue.rfm_metrics(lines), os.path.join(scratch, "_rfm_metrics"))
-    built["rfm_segments"] = _write(customers.rfm_segments(rfm), os.path.join(scratch, "rfm_segments"))
-    built["cohort_retention"] = _write(customers.cohort_retention(lines), os.path.join(scratch, "cohort_retention"))
-    affinity = _write(baskets.product_affinity(lines, min_pair_baskets), os.path.join(scratch, "product_affinity"))
-    built["product_affinity"] = affinity
-    built["recommendations"] = _write(baskets.recommendations(affinity), os.path.join(scratch, "recommendations"))
-    built["crosssell_opportunity"] = _write(
-        baskets.crosssell_opportunity(lines, affinity), os.path.join(scratch, "crosssell_opportunity")
-    )
+    staged_rows = Observation("staged_rows")  # counted while the fact table is written
+    lines = written("clean_order_lines", staging.clean_order_lines(staged.observe(staged_rows, F.count(F.lit(1)).alias("rows"))))
+    items = stored(baskets.basket_items(lines))
+    affinity = written("product_affinity", baskets.affinity_from_items(items, min_pair_baskets))
+    built = {
+        "staged_transactions": staged,
+        "clean_order_lines": lines,
+        "revenue_kpis": written("revenue_kpis", revenue.revenue_kpis(lines)),
+        "rfm_segments": written("rfm_segments", customers.rfm_segments(stored(revenue.rfm_metrics(lines)))),
+        "cohort_retention": written("cohort_retention", customers.cohort_retention(lines)),
+        "product_affinity": affinity,
+        "recommendations": written("recommendations", baskets.recommendations(affinity)),
+        "crosssell_opportunity": written("crosssell_opportunity", baskets.crosssell_opportunity(lines, affinity, items=items)),
+    }
 
     report = quality.quality_report(built)
     checks = report.collect()  # thirteen rows
@@ -121,16 +121,9 @@ def _build_in(spark: SparkSession, scratch: str, raw: DataFrame, out_dir: str, m
         if name in failed or any(i in blocked for i in inputs):
             blocked.add(name)
 
-    published: dict[str, DataFrame] = {}
-    rows = []
-    for name, _ in BUILD_ORDER:
-        count = built[name].count()
-        ok = name not in blocked
-        if ok and name != "staged_transactions":
-            published[name] = _write(built[name], os.path.join(out_dir, name))
-        elif ok:
-            published[name] = built[name]
-        rows.append((name, count, ok))
+    published = {name: built[name] for name, _ in BUILD_ORDER if name not in blocked}
+    rows = [(name, staged_rows.get["rows"] if name == "staged_transactions" else built[name].count(), name in published) for name, _ in BUILD_ORDER]
+    switch(spark, out_dir, version, [name for name in published if name != "staged_transactions"])
     build_report = spark.createDataFrame(rows, "dataset string, rows bigint, published boolean")
     quality_rows = spark.createDataFrame(
         [(r["dataset"], r["check_name"], r["failures"], r["passed"]) for r in checks],
@@ -212,13 +205,13 @@ def experiment_plan_from(published: dict[str, DataFrame], staged: DataFrame) ->
 
 def run_ingest_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out = warehouse_dir(spark, base_dir)
-    return ingest(spark, read_table(spark, base_dir, "invoice_lines"), os.path.join(out, "raw_invoice_lines"))
+    return ingest(spark, read_table(spark, base_dir, "invoice_lines"), out)
 
 
 def run_clean_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the fact table, replacing the previous one, and return a scan of it."""
     lines = staging.clean_order_lines(staging.stage_transactions(raw_lines(spark, base_dir)))
-    return _write(lines, os.path.join(warehouse_dir(spark, base_dir), "clean_order_lines"))
+    return replace_table(lines, warehouse_dir(spark, base_dir), "clean_order_lines")
 
 
 def run_build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,8 +235,8 @@ def run_export_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, read_source: Callable[[], DataFrame], out_dir: str) -> DataFrame:
     """Ingest, build, export and plan in order; a failed stage skips the rest.
 
-    Each stage rebuilds its outputs from the raw table with overwrite
-    writes, so a repeated or restarted run leaves the same outputs.
+    Each stage rebuilds its outputs from the raw table and then publishes them,
+    so a repeated or restarted run leaves the same outputs.
     """
     stages = []
     status = "ok"
@@ -255,8 +248,8 @@ def refresh_all(spark: SparkSession, read_source: Callable[[], DataFrame], out_d
             continue
         try:
             if stage == "ingest":
-                ingest(spark, read_source(), os.path.join(out_dir, "raw_invoice_lines"))
-                raw = spark.read.parquet(os.path.join(out_dir, "raw_invoice_lines"))
+                ingest(spark, read_source(), out_dir)
+                raw = published_table(spark, out_dir, "raw_invoice_lines")
                 outputs = 1
             elif stage == "build":
                 report, _, published = build(spark, raw, out_dir)
@@ -268,7 +261,7 @@ def refresh_all(spark: SparkSession, read_source: Callable[[], DataFrame], out_d
                 outputs = len(EXTRACTS)
             else:
                 plan = experiment_plan_from(published, staging.stage_transactions(raw))
-                _write(plan, os.path.join(out_dir, "experiment_plan"))
+                replace_table(plan, out_dir, "experiment_plan")
                 outputs = 1
             stages.append((stage, "ok", outputs))
         except Exception:
@@ -292,5 +285,18 @@ def run_repurchase_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
         return days.select("customer_id", F.lit(0.5).alias("probability"), F.lit(False).alias("bought"))
     end = last + timedelta(1)
     coming = forecast.repurchase_forecast(days, end).select("customer_id", "probability", F.lit(end).alias("from_day"))
-    _write(coming, os.path.join(warehouse_dir(spark, base_dir), "repurchase_forecast"))
+    replace_table(coming, warehouse_dir(spark, base_dir), "repurchase_forecast")
     return forecast.repurchase_forecast(days, end - timedelta(forecast.HORIZON_DAYS))
+
+
+def run_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the forecast for the coming eight weeks; return one for the last eight, beside what was sold."""
+    lines = staging.clean_order_lines(staging.stage_transactions(raw_lines(spark, base_dir)))
+    weekly = stored(demand.weekly_demand(lines))
+    last = lines.agg(F.max(F.to_date("invoice_ts"))).first()[0]
+    if last is None:
+        return weekly.select("stock_code", "week", "demand", F.lit(0.0).alias("forecast"))
+    start = demand.next_week(last)
+    whole = weekly.where(F.col("week") < F.lit(start))
+    replace_table(demand.forecast_demand(whole, start), warehouse_dir(spark, base_dir), "demand_forecast")
+    return demand.tested_forecast(whole, start - timedelta(7 * demand.WEEKS))

@@ -131,17 +131,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a scan of it.
-
-    Writing and re-reading cuts the lineage, so later jobs scan a stored
-    table instead of recomputing the chain, and lost executors recompute
-    nothing upstream of it.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
