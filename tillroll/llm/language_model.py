@@ -1,10 +1,9 @@
 """A hashed maximum-entropy language model, scored in numpy batches.
 
-The probability of a word is factored into two steps of 48 choices: its class, which goes by
+The probability of a word is factored into two steps of 64 choices: its class, which goes by
 its ending, and its place in the class.  Each step is a softmax that starts from the corpus
-counts and adds weights of hashed features of the context: the last word, the last two, and
-the one before the last, skipping what is between.  Words that share a place have
-their smoothed share of it in the corpus.
+counts and adds weights of hashed features of the context: the last word, and the one before
+it, skipping the last.  Words that share a place have their smoothed share of it in the corpus.
 
 Counts cover the whole corpus and stay distributed.  Only the most frequent words go
 to every task; the others are joined with their counts after the softmax is done.
@@ -30,12 +29,12 @@ from pyspark.sql import functions as F
 from tillroll.sources.tables import stored
 
 END = b"\n"  # never part of a word
-SIDE = 48  # classes, and places in a class
+SIDE = 64  # classes, and places in a class
 DEPTH = 2  # choices that lead to a word's place
 PLACES = SIDE**DEPTH
 ROW_BITS = 16
 ROWS = 2**ROW_BITS  # hashed pairs of a context feature and a choice
-FEATURES = 3
+FEATURES = 2
 MAX_LOGIT = 80  # its exponential is still a finite float
 FREQUENT_WORDS = 50_000  # words whose counts every task holds
 ROUNDS, STEP = 2, 0.5
@@ -114,7 +113,7 @@ def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     n = len(hashes)
     place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
     last, second = (np.where(place >= i, np.roll(hashes, i) + 1, 0).astype(np.uint64) for i in (1, 2))
-    keys = np.stack([last, last * _odd[0] + second, second], axis=1)
+    keys = np.stack([last, second], axis=1)
     return (keys * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)) * _odd[1]
 
 
