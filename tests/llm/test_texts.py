@@ -190,7 +190,7 @@ def test_shards_have_equal_bytes_and_gapless_slots(docs):
 
 def test_mix_hits_its_targets_and_repeats(docs):
     table = docs.where("length(text) < 1000 or text is null")
-    mixed = lambda: sorted((r.doc_id, r.source or "", r["size"], r.target, sum(t.words for t in r.taken)) for r in mixing.mix(table.drop("size"), block_words=8).collect())
+    mixed = lambda: sorted((r.doc_id, r.source or "", r["size"], r.target, sum(t.words for t in r.taken)) for r in mixing.mix(table, block_words=8).collect())
     first = mixed()
     assert first == mixed()
     target, taken = {}, Counter()
@@ -241,7 +241,7 @@ def test_empty_tables_give_empty_results(docs):
         quality_rules.rule_ledger(none),
         language_model.score_texts(none.select("doc_id", "text"), none),
         sharding.shard_by_bytes(none, 4),
-        mixing.mix(none.drop("size")),
+        mixing.mix(none),
         packing.pack(packing.token_pieces(none, path)),
     ):
         assert out.count() == 0

@@ -49,10 +49,10 @@ def run_byte_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes from each document."""
+    """Words that a mix of all sources by weight takes from each document, and the shards and slots they go to."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
     words = F.aggregate("taken", F.lit(0).cast("long"), lambda total, use: total + use["words"])
-    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", words.alias("taken"))
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", words.alias("taken"), F.col("taken").alias("placed"))
 
 
 def tokenizer_path(folder: str | None = None) -> str:

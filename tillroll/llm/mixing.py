@@ -79,9 +79,10 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SH
 
     ``size`` and ``source_size`` count words, ``target`` is the source's.  ``taken``
     lists (shard, slot, start, words): a run of ``words`` words from word ``start``
-    on, put into a slot of an output shard.  One row per source is held by the
-    driver, since each needs a weight.
+    on, put into a slot of an output shard.  Columns of these names are replaced.  One row
+    per source is held by the driver, since each needs a weight.
     """
+    docs = docs.drop("size", "source_size", "target", "taken")
     payload = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     sized = docs.select(payload, F.col("source").alias("_source"), word_count().alias("size"), hashed_key("doc_id").alias("_key"))
     sized = with_cells(sized, docs.count())

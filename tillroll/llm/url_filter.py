@@ -112,13 +112,14 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS) -> UrlModel:
     """Train on rows with url, host, path and verdict ("allow" or "block").
 
-    At most ``max_urls`` rows are used, those with the lowest hash of the URL.
+    The trees learn from at most ``max_urls`` rows, those with the lowest hash of the URL;
+    the shares of blocked URLs per suffix are counted over all rows.
     """
-    some = labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
-    some = stored(some.orderBy(F.xxhash64("url"), "url").limit(max_urls))
+    labelled = labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
+    some = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(max_urls))
     by_label = {r.label: r.n for r in some.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), bucket.alias("bucket")) for kind, bucket in zip(SUFFIXES, suffix_buckets(F.col("host"), F.col("path")))])
-    each = some.select("label", F.explode(kinds).alias("s"))
+    each = labelled.select("label", F.explode(kinds).alias("s"))
     blocked = (F.sum("label") + 1) / (F.count("label") + 2)
     suffixes = stored(each.groupBy("s.kind", "s.bucket").agg(blocked.alias("blocked")))
     if len(by_label) < 2:
