@@ -63,6 +63,17 @@ def test_near_duplicates_are_the_linked_texts(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root(i) for i in rows})
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, long), (None, long + " more"), (None, "other"), (None, "other"), (1, "a b"), (1, "c d"), (1, "c d"), (2, "a b"), (3, None), (None, " ")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, node string")
+    kept = near_duplicates.one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len([text for i, text in got if text and text.startswith("w0")]) == 1
+    assert sorted((i or 0, text or "") for i, text in got if not (text or "").startswith("w0")) == [(0, "other"), (1, "a b"), (1, "c d"), (3, "")]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     runs = rng.integers(0, 2**63, 400).astype(np.uint64)

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import stored
@@ -266,8 +266,19 @@ def _between_classes(rooted: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
+def _node(text: Column) -> Column:
+    """Stands for a text; all texts without a word are the same."""
+    return F.xxhash64(F.when(text.rlike(r"[^\x20\x09-\x0D]"), text).otherwise(""))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every document; a class is named by its smallest doc_id."""
+    classes = stored(_text_classes(docs, threshold).select("node", "class_id"))
+    return docs.select("doc_id", _node(F.col("text")).alias("node")).join(classes, "node").select("doc_id", "class_id")
+
+
+def _text_classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """node, smallest doc_id, root and class_id of every different text."""
     text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text")).otherwise("")
     docs = docs.select("doc_id", text.alias("text")).withColumn("node", F.xxhash64("text"))
     nodes = stored(docs.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
@@ -279,7 +290,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     members = stored(members.drop("n").join(central, "node"))
     centres = stored(members.groupBy("key").agg(F.max_by("node", F.struct("central", "node")).alias("a")))
     pairs = stored(members.join(centres, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    texts = stored(docs.join(central.join(nodes, "node"), ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]))
+    first = central.join(nodes, "node").select(F.col("node").alias("first"), F.col("doc_id").alias("first_id"))
+    is_first = (F.col("node") == F.col("first")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = stored(docs.join(first, is_first).select("node", "text").dropDuplicates(["node"]))
     links, tested, roots = None, None, None
     rooted = members.withColumn("root", F.col("node"))
     for turn in range(1, QUICK_TURNS + 1):
@@ -304,12 +317,17 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     if roots is not None:
         named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     names = stored(named.groupBy("root").agg(F.min("doc_id").alias("class_id")))
-    classes = stored(named.join(names, "root").select("node", "class_id"))
-    return docs.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
+    return named.join(names, "root").select("node", "doc_id", "root", "class_id")
 
 
 def one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """The document with the smallest doc_id of each class, with all its columns."""
-    classes = near_duplicate_classes(docs, threshold)
-    extra = stored(classes.where("doc_id != class_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns]).dropDuplicates(["doc_id"])
+    """One document of each class, with all its columns.
+
+    It is the one with the smallest doc_id; documents without one come last.  Different
+    texts under one doc_id are judged apart, and a repeated row stays once.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")
+    kept = stored(_text_classes(docs, threshold).groupBy("root").agg(first).select(F.col("first.node").alias("_kept"), F.col("first.doc_id").alias("_id")))
+    marked = docs.withColumn("_node", _node(F.col("text")))
+    chosen = marked.join(kept, (F.col("_node") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_node"]).select(*[F.col(f"`{c}`") for c in docs.columns])
