@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, baskets, customers, experiments, pricing, quality, revenue, sequences, staging, visits
+from ..operators import approx, baskets, customers, experiments, families, pricing, quality, revenue, sequences, staging, uplift, visits
 from ..sources.tables import raw_lines, read_table, stored
 
 
@@ -229,8 +229,14 @@ def run_experiment_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiments.experiment_duration(clean_lines(spark, base_dir), stored(plan_table(spark, base_dir)))
 
 
+def sold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored columns of the clean lines that the attach rates need, so the raw text is parsed once."""
+    columns = ["invoice_no", "stock_code", "description", "unit_price", "customer_id", "invoice_ts", "invoice_month"]
+    return stored(clean_lines(spark, base_dir).select(*columns))
+
+
 def run_attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = clean_lines(spark, base_dir)
+    lines = sold_products(spark, base_dir)
     items = stored(baskets.basket_items(lines))
     recs = stored(baskets.recommendations(baskets.affinity_from_items(items, MIN_PAIR_BASKETS)))
     return experiments.attach_outcomes(lines, recs)
@@ -253,12 +259,12 @@ def _backtest_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_attach_rate_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, test = _backtest_split(clean_lines(spark, base_dir))
+    recs, test = _backtest_split(sold_products(spark, base_dir))
     return experiments.attach_rate_by_month(test, recs)
 
 
 def run_attach_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = clean_lines(spark, base_dir)
+    lines = sold_products(spark, base_dir)
     recs, test = _backtest_split(lines)
     return experiments.attach_rate_by_segment(lines, test, recs)
 
@@ -355,3 +361,11 @@ def run_repurchase_timing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.revenue_bridge(clean_lines(spark, base_dir))
+
+
+def run_product_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    return families.product_families(stored(affinity_table(spark, base_dir)))
+
+
+def run_experiment_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uplift.customers_to_treat(uplift.exposed_customers(units(spark, base_dir), clean_lines(spark, base_dir)))
