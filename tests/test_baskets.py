@@ -113,3 +113,16 @@ def test_product_group_affinity_matches_brute_force(spark):
         want[(a, c)] = (n_ac, half_away(n_ac / n, 4), half_away(conf, 3), half_away(conf / (support[c] / n), 2))
     assert got == want
     assert got[("bags", "kitchen")][0] == 3
+
+
+def steps_after(df, step):
+    """The steps that a plan takes on the rows of its last such step."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert step in plan
+    return plan.split(step)[0]
+
+
+def test_candidates_of_customers_are_not_shuffled(spark):
+    lines = lines_from(spark, BASKETS)
+    recs = baskets.recommendations(baskets.product_affinity(lines, 1, min_lift=0.0))
+    assert "Exchange" not in steps_after(baskets.customer_recommendations(lines, recs), "Generate inline")

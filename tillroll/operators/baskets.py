@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import money_units, round_half_away, sum_units
-from ..sources.tables import stored
+from ..sources.tables import broadcast_if_small, parallelism, stored
 
 # Items per chunk when a basket's pairs are enumerated; a basket with more
 # items is split into chunks and each pair of chunks is joined in its own
@@ -224,8 +224,6 @@ def product_group_affinity(
     The catalog is a fixed product list; it is broadcast only after its row
     count is checked, and joined by a shuffle otherwise.
     """
-    from ..sources.tables import broadcast_if_small
-
     groups = catalog.groupBy(F.upper("stock_code").alias("_code")).agg(F.min("product_group").alias("_group"))
     grouped = lines.join(broadcast_if_small(groups), F.upper(lines["stock_code"]) == F.col("_code"), "left").select(
         "invoice_no",
@@ -401,22 +399,25 @@ def customer_recommendations(lines: DataFrame, recs: DataFrame, k: int = 5) -> D
     strongest of them (``because_of``).  ``recs`` is a stored table of
     ``recommendations``.  Each customer has at most one row per product, however
     often they bought it.
+
+    The recommendations are numbered by strength once, over at most a few rows per
+    product.  A customer's products then come together once; each adds itself with the
+    number 0 and its complements with theirs, so a smallest number of 0 marks what is owned.
+    Texts are added to the rows that remain.
     """
-    owned = lines.where(F.col("customer_id").isNotNull()).select("customer_id", "stock_code").distinct()
-    reached = owned.join(recs.withColumnRenamed("product", "stock_code"), "stock_code")
-    strongest = F.min(F.struct((-F.col("lift")).alias("lift"), (-F.col("confidence")).alias("confidence"), "stock_code", "recommended_desc"))
-    candidates = reached.groupBy("customer_id", "recommended").agg(strongest.alias("best"))
-    new = candidates.join(owned.withColumnRenamed("stock_code", "recommended"), ["customer_id", "recommended"], "left_anti")
-    order = Window.partitionBy("customer_id").orderBy("best.lift", "best.confidence", "recommended")
-    ranked = new.withColumn("rec_rank", F.row_number().over(order).cast("long")).where(F.col("rec_rank") <= k)
-    return ranked.select(
-        "customer_id",
-        "rec_rank",
-        "recommended",
-        F.col("best.recommended_desc").alias("recommended_desc"),
-        F.col("best.stock_code").alias("because_of"),
-        (-F.col("best.lift")).alias("lift"),
-        (-F.col("best.confidence")).alias("confidence"),
+    strength = Window.orderBy(F.desc("lift"), F.desc("confidence"), "recommended", "product")
+    numbered = stored(recs.withColumn("_no", F.row_number().over(strength)))
+    offers = numbered.groupBy("product").agg(F.collect_list(F.struct("_no", "recommended")).alias("_offers"))
+    owned = lines.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("stock_code").alias("product")).distinct()
+    owned = owned.repartition(parallelism(lines.sparkSession), "customer_id").join(broadcast_if_small(offers), "product", "left")
+    itself = F.array(F.struct(F.lit(0).alias("_no"), F.col("product").alias("recommended")))
+    reached = owned.select("customer_id", F.inline(F.concat(itself, F.coalesce("_offers", F.array()))))
+    best = reached.groupBy("customer_id", "recommended").agg(F.min("_no").alias("_no")).where(F.col("_no") > 0)
+    order = Window.partitionBy("customer_id").orderBy("_no")
+    ranked = best.withColumn("rec_rank", F.row_number().over(order).cast("long")).where(F.col("rec_rank") <= k)
+    details = numbered.select("_no", "recommended_desc", F.col("product").alias("because_of"), "lift", "confidence")
+    return ranked.join(details, "_no").select(
+        "customer_id", "rec_rank", "recommended", "recommended_desc", "because_of", "lift", "confidence"
     )
 
 
