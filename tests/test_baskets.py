@@ -126,3 +126,9 @@ def test_candidates_of_customers_are_not_shuffled(spark):
     lines = lines_from(spark, BASKETS)
     recs = baskets.recommendations(baskets.product_affinity(lines, 1, min_lift=0.0))
     assert "Exchange" not in steps_after(baskets.customer_recommendations(lines, recs), "Generate inline")
+
+
+def test_missed_baskets_are_not_shuffled(spark):
+    lines = lines_from(spark, BASKETS)
+    missed = baskets.missed_baskets(lines, baskets.product_affinity(lines, 1, min_lift=0.0), min_lift=0.0)
+    assert "Exchange" not in steps_after(missed, "Generate inline")
