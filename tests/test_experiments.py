@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import stats
+from tillroll.functions.hashing import SaltedTexts
 from tillroll.operators import experiments
 
 UNIT_SCHEMA = (
@@ -126,6 +128,42 @@ def test_hex_prefix_bucket_test_equals_numeric(spark):
     assert mismatches == 0
 
 
+def test_salted_texts_match_md5():
+    texts = np.random.default_rng(1).integers(0, 256, (20, 60)).astype(np.uint8)
+    for length in (0, 13, 48, 60):
+        units = SaltedTexts(texts[:, :length])
+        for salts in ([b"aa7:", b"pw8:"], [b"pw1999:"]):
+            salt, row = np.repeat(np.arange(len(salts)), 20), np.tile(np.arange(20), len(salts))
+            expected = [int(hashlib.md5(salts[s] + texts[r, :length].tobytes()).hexdigest()[:8], 16) for s, r in zip(salt, row)]
+            assert units.heads(salts, salt, row).tolist() == expected
+
+
+def test_split_tests_match_plain_hashing(spark):
+    """Ids of several lengths, and one unit without an id, which is never treated."""
+    attached = {i: (i or 0) % 3 == 0 for i in [None, *range(5, 120)]}
+    rows = [(i, name, y) for i, y in attached.items() for name in ("one", None)]
+    units = spark.createDataFrame(rows, "unit_id long, experiment string, attached boolean")
+    got = {(r.experiment, r.split): r.p_value for r in experiments._split_tests(units, "attached", 12, 0.0, ["experiment"]).collect()}
+
+    def below(salt, unit, share):
+        return unit is not None and int(hashlib.md5(f"{salt}{unit}".encode()).hexdigest()[:8], 16) / 2**32 < share
+
+    def p_value(split, p0):
+        arms = {True: [], False: []}
+        for unit, y in attached.items():
+            treated = below(f"aa{split}:", unit, 0.5)
+            arms[treated].append(y or (treated and below(f"pw{split}:", unit, p0 * 0.2 / (1 - p0))))
+        (x_t, n_t), (x_c, n_c) = ((sum(arms[t]), len(arms[t])) for t in (True, False))
+        pooled = (x_t + x_c) / (n_t + n_c)
+        z = (x_t / n_t - x_c / n_c) / math.sqrt(pooled * (1 - pooled) * (1 / n_t + 1 / n_c))
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    assert got == {(name, s): pytest.approx(p_value(s, 0.0), abs=1e-6) for name in ("one", None) for s in range(12)}
+    lifted = {r.split: r.p_value for r in experiments._split_tests(units.where("experiment = 'one'"), "attached", 12, 0.2, ["experiment"]).collect()}
+    share = sum(attached.values()) / len(attached)
+    assert lifted == {s: pytest.approx(p_value(s, share), abs=1e-6) for s in range(12)}
+
+
 def test_sequential_monitor_is_monotone(spark, sf_mid):
     from tillroll.sources.tables import read_table
 
