@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import statistics
 from collections import defaultdict
 from datetime import datetime
@@ -137,6 +138,11 @@ def test_profile_and_return_rate(spark, sales):
     assert tuple(experiments.return_rate(jobs.staged(spark, folder)).first()) == (len(invoices), cancelled, cancelled / len(invoices))
 
 
+def test_profile_does_not_sort_lines(spark, sales):
+    plan = staging.profile_source(raw_lines(spark, sales[0]))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortAggregate\(key=\[\w", plan)
+
+
 def test_checks_list_the_rows_that_break_them(spark):
     table = spark.createDataFrame([("a", 1.0), ("b", 1.5), ("c", None), (None, 0.5)], "code string, lift double")
     assert [r.lift for r in quality.check_not_null(table, "code").collect()] == [0.5]

@@ -191,16 +191,19 @@ def profile_source(raw: DataFrame) -> DataFrame:
     Distinct customers compare the id text as given; the date range is the
     smallest and largest InvoiceDate *text* (binary order, not time order).
     """
-    return raw.agg(
+    totals = raw.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("InvoiceNo").alias("invoices"),
-        F.count_distinct("CustomerID").alias("customers"),
         round_half_away(
             F.try_divide(F.lit(100.0) * F.count_if(F.col("CustomerID").isNull()), F.count(F.lit(1))), 2
         ).alias("pct_null_customer"),
         F.min("InvoiceDate").alias("min_date"),
         F.max("InvoiceDate").alias("max_date"),
     )
+    # An invoice's lines are brought together first, so that each task holds its own
+    # invoices only and not nearly all of them.
+    people = raw.select("InvoiceNo", "CustomerID").repartition("InvoiceNo").distinct()
+    distinct = people.agg(F.count_distinct("InvoiceNo").alias("invoices"), F.count_distinct("CustomerID").alias("customers"))
+    return totals.crossJoin(F.broadcast(distinct)).select("rows", "invoices", "customers", "pct_null_customer", "min_date", "max_date")
 
 
 def source_gate(raw: DataFrame) -> None:
