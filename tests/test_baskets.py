@@ -122,13 +122,27 @@ def steps_after(df, step):
     return plan.split(step)[0]
 
 
-def test_candidates_of_customers_are_not_shuffled(spark):
-    lines = lines_from(spark, BASKETS)
-    recs = baskets.recommendations(baskets.product_affinity(lines, 1, min_lift=0.0))
-    assert "Exchange" not in steps_after(baskets.customer_recommendations(lines, recs), "Generate inline")
+def test_pairs_are_counted_where_they_arrive(spark):
+    counts = baskets.pair_counts(lines_from(spark, BASKETS), 1)
+    assert "Exchange" not in steps_after(counts, "Generate explode")
 
 
 def test_missed_baskets_are_not_shuffled(spark):
     lines = lines_from(spark, BASKETS)
     missed = baskets.missed_baskets(lines, baskets.product_affinity(lines, 1, min_lift=0.0), min_lift=0.0)
     assert "Exchange" not in steps_after(missed, "Generate inline")
+
+
+def test_candidates_of_customers_are_not_shuffled(spark):
+    lines = lines_from(spark, BASKETS)
+    recs = baskets.recommendations(baskets.product_affinity(lines, 1, min_lift=0.0))
+    assert "Exchange" not in steps_after(baskets.customer_recommendations(lines, recs), "Generate inline")
+
+
+def test_only_pairs_with_a_new_item_count(spark):
+    rows = [("1", "a", True), ("1", "b", False), ("1", "c", False), ("2", "a", False), ("2", "b", True), ("3", "b", False), ("3", "c", False)]
+    items = spark.createDataFrame(rows, "invoice_no string, stock_code string, is_new boolean")
+    products = baskets.numbered_products(items.groupBy("stock_code").agg(F.count("*").alias("n_baskets")))
+    counts = baskets.named_pairs(baskets.shared_baskets(items, products, new="is_new"), products)
+    got = {tuple(r) for r in counts.groupBy("antecedent", "consequent").agg(F.sum("pair_baskets")).collect()}
+    assert got == {("a", "b", 2), ("a", "c", 1)}
