@@ -255,25 +255,20 @@ def recommendations(affinity: DataFrame, k: int = 5) -> DataFrame:
     the per-product limit before the shuffle (WindowGroupLimit), so a
     product in very many pairs sends at most ``k`` rows per partition.
     """
-    forward = affinity.select(
-        F.col("antecedent").alias("product"),
-        F.col("antecedent_desc").alias("product_desc"),
-        F.col("consequent").alias("recommended"),
-        F.col("consequent_desc").alias("recommended_desc"),
-        "lift",
-        "confidence",
-    )
-    reverse = affinity.select(
-        F.col("consequent").alias("product"),
-        F.col("consequent_desc").alias("product_desc"),
-        F.col("antecedent").alias("recommended"),
-        F.col("antecedent_desc").alias("recommended_desc"),
-        "lift",
-        "confidence",
-    )
+    def direction(product: str, recommended: str) -> Column:
+        return F.struct(
+            F.col(product).alias("product"),
+            F.col(f"{product}_desc").alias("product_desc"),
+            F.col(recommended).alias("recommended"),
+            F.col(f"{recommended}_desc").alias("recommended_desc"),
+            "lift",
+            "confidence",
+        )
+
+    both = F.array(direction("antecedent", "consequent"), direction("consequent", "antecedent"))
     order = Window.partitionBy("product").orderBy(F.desc("lift"), F.desc("confidence"), F.asc("recommended"))
     return (
-        forward.unionByName(reverse)
+        affinity.select(F.inline(both))
         .withColumn("rec_rank", F.row_number().over(order).cast("long"))
         .where(F.col("rec_rank") <= k)
     )
