@@ -127,6 +127,20 @@ def test_pairs_are_counted_where_they_arrive(spark):
     assert "Exchange" not in steps_after(counts, "Generate explode")
 
 
+def test_tasks_that_read_lines_or_items_do_not_sort_them(spark):
+    items = baskets.basket_items(lines_from(spark, BASKETS))
+    for table in (items, baskets.product_stats(items)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan
+        assert "Aggregate" not in plan.split("Exchange")[-1]
+    stats = baskets.product_stats(spark.createDataFrame(items.collect(), items.schema))
+    before_shuffle = stats._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "HashAggregate" in before_shuffle and "SortAggregate" not in before_shuffle
+    labels = [("1", "a", "old name", 100, 1), ("2", "a", "Name", 300, 1), ("3", "a", None, 200, 2)]
+    named = spark.createDataFrame(labels, items.schema)
+    assert [tuple(r) for r in baskets.product_stats(named).collect()] == [("a", 3, "Name", 0.015)]
+
+
 def test_missed_baskets_are_not_shuffled(spark):
     lines = lines_from(spark, BASKETS)
     missed = baskets.missed_baskets(lines, baskets.product_affinity(lines, 1, min_lift=0.0), min_lift=0.0)

@@ -34,8 +34,11 @@ def basket_items(lines: DataFrame) -> DataFrame:
     Support, labels, mean prices, the basket total and the pairs are all
     derived from this one aggregate, so the lines are scanned and shuffled
     once per job.
+
+    Lines seldom repeat a product within an invoice, so summing them up before the
+    shuffle would only sort them all in the tasks that read them.
     """
-    return lines.groupBy("invoice_no", "stock_code").agg(
+    return lines.repartition("invoice_no", "stock_code").groupBy("invoice_no", "stock_code").agg(
         F.min("description").alias("_desc"),
         F.sum(money_units(F.col("unit_price"))).alias("_price_units"),
         F.count(F.lit(1)).alias("_lines"),
@@ -43,9 +46,15 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 
 def product_stats(items: DataFrame) -> DataFrame:
-    """Per product: baskets holding it, smallest label and unweighted mean line price."""
-    return items.groupBy("stock_code").agg(
-        F.count(F.lit(1)).cast("long").alias("n_baskets"),
+    """Per product: baskets holding it, smallest label and unweighted mean line price.
+
+    Items are counted per label first: a product has few, and no task sorts its items for the smallest.
+    """
+    labels = items.groupBy("stock_code", "_desc").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_price_units").alias("_price_units"), F.sum("_lines").alias("_lines")
+    )
+    return labels.groupBy("stock_code").agg(
+        F.sum("_n").cast("long").alias("n_baskets"),
         F.min("_desc").alias("description"),
         (sum_units(F.col("_price_units")) / F.sum("_lines")).alias("avg_unit_price"),
     )
