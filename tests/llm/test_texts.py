@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +221,15 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert sum(len(r.text.split()) for r in out.collect()) == pytest.approx(taken, abs=5)
 
 
+def test_words_share_what_is_stored_of_their_letters_and_signs():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words; accents, digits, contractions and bars are split in different ways.
+    texts = ["harbour*** éclair&&& harbour,$$$ l'été x2 don't", "a|b || éclair ... <b> İx, ñandú?!", "", None]
+    for text, ids in zip(texts, encoder.ids(pa.array(texts))):
+        assert list(ids) == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert {"harbour", "éclair", "***", ",$$$"} <= encoder.known.keys()
+
+
 def test_packing_is_whole_gapless_and_tight(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer

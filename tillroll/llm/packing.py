@@ -16,9 +16,11 @@ A null text is empty and is packed as its end mark.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,12 @@ from tillroll.sources.tables import stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 CACHED_WORDS = 500_000
-PART = 1000  # texts whose new words are encoded together
+PART_BYTES = 8_000_000  # texts whose new words are encoded together
 BAR = "|"  # parts words that are encoded together; it is a token of its own
 # Texts with these are encoded whole: separators that the tokenizer doesn't take for white space, and its own marks.
 ODD_SIGNS = r"[\x1c-\x1f]|<\|"
+LETTERS, SIGNS = r"[a-zÀ-ÖØ-öø-ÿ]+", r"[!-/:-@\[-`{-~]+"
+LETTERS_AND_SIGNS, LETTERS_OR_SIGNS = re.compile(f"({LETTERS})({SIGNS})"), re.compile(f"{LETTERS}|{SIGNS}")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -57,18 +61,28 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
         self.earlier: dict[str, bytes] = {}
         (self.bar,) = self.encode(BAR)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)  # tokens that end a word
+        if suffix:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, from one text that has all of them with a bar in between."""
-        if not words:
-            return []
-        ids = self.encode(f" {BAR} ".join(words))
-        ends = np.append(np.flatnonzero(ids == self.bar), len(ids)).tolist()
-        data = ids.tobytes()
-        return [data[4 * (begin + 1) : 4 * end] for begin, end in zip([-1, *ends], ends)]
+    def encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        simple = [w for w in words if LETTERS_OR_SIGNS.fullmatch(w)]
+        ids = self.encode(" ".join(simple))
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(simple):
+            yield from zip(simple, _cut(ids, np.append(0, ends[:-1]), ends))
+            words = words.difference(simple)
+        yield from ((w, self.encode(w).tobytes()) for w in words if BAR in w)
+        # The tokenizer splits these further, so they are told apart by a bar.
+        mixed = [w for w in words if BAR not in w]
+        ids = self.encode(f" {BAR} ".join([*mixed, ""]))
+        ends = np.flatnonzero(ids == self.bar)
+        yield from zip(mixed, _cut(ids, np.append(0, ends[:-1] + 1), ends))
 
     def learn(self, words: list[str]) -> None:
         """Store the ids of all these words."""
@@ -76,19 +90,17 @@ class WordEncoder:
             self.known, self.earlier = {"": b""}, self.known
         # The tokenizer splits letters from other signs, so "word," is "word" and ",";
         # that leaves far fewer different words.
-        parts = {w: _letters_and_tail(w) for w in self.unknown(words)}
-        missing = self.unknown({p for pair in parts.values() for p in pair if p})
-        barred = [w for w in missing if BAR in w]
-        missing = [w for w in missing if BAR not in w]
-        self.known.update(zip(missing, self.encode_words(missing)))
-        self.known.update((w, self.encode(w).tobytes()) for w in barred)
-        self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, (a, b) in parts.items() if b)
-
-    def unknown(self, words: Iterable[str]) -> list[str]:
+        new = self.unknown(words)
+        parts = {w: m.groups() for w in new if (m := LETTERS_AND_SIGNS.fullmatch(w))}
+        missing = self.unknown({w for w in new if w not in parts}.union(chain.from_iterable(parts.values())))
+        self.known.update(self.encode_words(missing))
+        self.known.update((w, self.known[letters] + self.known[signs]) for w, (letters, signs) in parts.items())
+
+    def unknown(self, words: Iterable[str]) -> set[str]:
         """Those of the words that are not stored; ones stored earlier are kept for longer."""
-        new = [w for w in words if w not in self.known]
+        new = {w for w in words if w not in self.known}
         self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
-        return [w for w in new if w not in self.earlier]
+        return {w for w in new if w not in self.earlier}
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -97,25 +109,26 @@ class WordEncoder:
         kinds = words.values.dictionary_encode()
         different = kinds.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(different)
-        stored_ids = [self.known[w] for w in different]
-        lengths = np.fromiter(map(len, stored_ids), np.int64, len(different)) // 4
-        starts = np.cumsum(lengths) - lengths
-        kind = kinds.indices.to_numpy()
-        n = lengths[kind]
-        ends = np.append(0, np.cumsum(n))
-        places = np.repeat(starts[kind] - ends[:-1], n) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(stored_ids), "<u4")[places]
-        found = np.split(ids, ends[words.offsets.to_numpy()][1:-1]) if len(texts) else []
+        # One value per word in the text; their bytes lie in a row and are the ids.
+        spelled = pa.array([self.known[w] for w in different], pa.large_binary()).take(kinds.indices)
+        _, ends, data = spelled.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()] // 4
+        ids = np.frombuffer(data or b"", "<u4")[: ends[-1]]
+        found = np.split(ids, ends[1:-1]) if len(texts) else []
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
             found[i] = self.encode(texts[i].as_py())
         return found
 
 
-def _letters_and_tail(word: str) -> tuple[str, str]:
-    letters = word.rstrip(".,;:!?")
-    if letters and letters.isascii() and letters.isalpha():
-        return letters, word[len(letters) :]
-    return word, ""
+def _cut(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    data = ids.tobytes()
+    return (data[begin:end] for begin, end in zip((4 * begins).tolist(), (4 * ends).tolist()))
+
+
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about PART_BYTES, so that long texts don't fill a task's memory."""
+    rows = max(1, PART_BYTES * batch.num_rows // max(batch.nbytes, 1))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -125,7 +138,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only slow its neighbours
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
         end = np.array([END_ID], "<u4")
-        for batch in (whole.slice(at, PART) for whole in batches for at in range(0, whole.num_rows, PART)):
+        for batch in (part for whole in batches for part in in_parts(whole)):
             rows = []
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"])):
                 ids = np.append(ids, end)
