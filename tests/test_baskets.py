@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets
+from tillroll.sources.tables import stored
 
 
 def lines_from(spark, basket_map, repeat_first=True):
@@ -141,6 +143,17 @@ def test_tasks_that_read_lines_or_items_do_not_sort_them(spark):
     assert [tuple(r) for r in baskets.product_stats(named).collect()] == [("a", 3, "Name", 0.015)]
 
 
+def test_rules_and_opportunity_sum_up_products_once(spark):
+    lines = lines_from(spark, BASKETS)
+    items = stored(baskets.basket_items(lines))
+    affinity = baskets.affinity_from_items(items, 1, min_lift=0.0)
+    opportunity = baskets.crosssell_opportunity(lines, stored(affinity), min_lift=0.0)
+    for result in (affinity, opportunity):
+        assert result.count() > 0
+        # Labels of single items are read only where products are summed up.
+        assert not re.search(r"\b_desc#", result._jdf.queryExecution().executedPlan().toString())
+
+
 def test_missed_baskets_are_not_shuffled(spark):
     lines = lines_from(spark, BASKETS)
     missed = baskets.missed_baskets(lines, baskets.product_affinity(lines, 1, min_lift=0.0), min_lift=0.0)

@@ -190,15 +190,18 @@ def product_affinity(lines: DataFrame, min_pair_baskets: int = 25, min_lift: flo
     return affinity_from_items(basket_items(lines), min_pair_baskets, min_lift)
 
 
-def affinity_from_items(items: DataFrame, min_pair_baskets: int = 25, min_lift: float = 1.0) -> DataFrame:
+def affinity_from_items(
+    items: DataFrame, min_pair_baskets: int = 25, min_lift: float = 1.0, stats: DataFrame | None = None
+) -> DataFrame:
     """``product_affinity`` from the per-(invoice, product) table of ``basket_items``.
 
     The items table is read by several branches (product statistics, basket
     total, pairs); callers running at scale pass a stored copy so the lines
-    are scanned once.  The per-product lookups are joins on a product-level
-    table that AQE broadcasts when it is small.
+    are scanned once.  ``stats``, if given, is a stored table of the items'
+    ``product_stats``.  The per-product lookups are joins on that product-level
+    table, which AQE broadcasts when it is small.
     """
-    stats = product_stats(items)
+    stats = stats if stats is not None else stored(product_stats(items))
     pairs = _pair_counts(items, stats, min_pair_baskets)
     side_a = stats.select(
         F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"), F.col("description").alias("antecedent_desc")
@@ -304,18 +307,20 @@ def missed_baskets(lines: DataFrame, affinity: DataFrame, min_lift: float = 3.0)
     return holding.select("antecedent", "invoice_no", F.inline(missed)).select("antecedent", "consequent", "lift", "invoice_no")
 
 
-def crosssell_opportunity(lines: DataFrame, affinity: DataFrame, min_lift: float = 3.0, items: DataFrame | None = None) -> DataFrame:
+def crosssell_opportunity(
+    lines: DataFrame | None, affinity: DataFrame, min_lift: float = 3.0, stats: DataFrame | None = None
+) -> DataFrame:
     """Per consequent: missed baskets, mean lift over them, and a gross revenue ceiling.
 
     A rule misses exactly n_a - n_ac baskets (those holding a but not c), so
     the missed baskets need not be listed: each rule contributes that count,
     and the mean lift is weighted by it.  This holds because ``affinity`` is
-    built from the same ``lines`` (``items``, if given, is their
-    ``basket_items``); ``crosssell_from_missed`` aggregates an
+    built from the same ``lines`` (``stats``, if given, is a stored table of
+    their ``product_stats``); ``crosssell_from_missed`` aggregates an
     explicit missed-basket table instead.  Lift carries two decimals, so the
     weighted mean is computed exactly in hundredths.
     """
-    stats = product_stats(items if items is not None else basket_items(lines))
+    stats = stats if stats is not None else stored(product_stats(basket_items(lines)))
     support = stats.select(F.col("stock_code").alias("antecedent"), F.col("n_baskets").alias("n_a"))
     rules = strong_rules(affinity, min_lift).join(support, "antecedent")
     weighted = rules.select(
