@@ -6,10 +6,13 @@ import csv
 import glob
 import os
 import tempfile
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import customers, revenue
 from tillroll.plans import warehouse
 from tillroll.sources import versions
 from tillroll.sources.tables import RAW_COLUMNS, ingest_csv, raw_lines
@@ -144,3 +147,34 @@ def test_only_one_of_two_switches_at_a_time_succeeds(spark, tmp_path, monkeypatc
     assert published(spark, out, "numbers").count() == 3
     with pytest.raises(ValueError, match="never published"):
         published(spark, out, "letters")
+
+
+def test_build_makes_independent_marts_at_the_same_time(spark, sf_small, monkeypatch):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def waits_for_the_other(make):
+        return lambda lines: (both_started.wait(), make(lines))[1]
+
+    monkeypatch.setattr(revenue, "revenue_kpis", waits_for_the_other(revenue.revenue_kpis))
+    monkeypatch.setattr(customers, "cohort_retention", waits_for_the_other(customers.cohort_retention))
+    report, _, _ = warehouse.build(spark, raw_lines(spark, sf_small), tempfile.mkdtemp(prefix="tillroll-together-"))
+    assert [r["published"] for r in report.collect()] == [True] * 8
+
+
+def test_a_failed_step_is_reported_after_the_others_ended(spark):
+    ended = []
+
+    def slow():
+        time.sleep(0.5)
+        ended.append("slow")
+
+    with pytest.raises(ZeroDivisionError):
+        warehouse.together(spark, lambda: 1 / 0, slow)
+    assert ended == ["slow"]
+
+
+def test_tables_are_written_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_FILE", 10)
+    table = versions.replace_table(spark.range(35).coalesce(1), tempfile.mkdtemp(prefix="tillroll-files-"), "numbers")
+    assert len(table.inputFiles()) == 4
+    assert table.count() == 35

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CATALOGUES = "_catalogues"
 
+# A file of a table holds at most so many rows. Spark can hardly split a compact file, so
+# few large ones would leave cores idle while the last tasks read theirs.
+ROWS_PER_FILE = 2_000_000
+
 
 def _files(spark: SparkSession, path: str):
     """The path's own file system, which may be any that Spark reads, and the path in it."""
@@ -58,10 +62,15 @@ def switch(spark: SparkSession, folder: str, version: str, names: list[str]) ->
         raise RuntimeError(f"another job published to {folder} at the same time")
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a table to a new folder, in files that later reads can share out evenly."""
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+
+
 def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write and publish one table; returns a scan of it."""
     version = new_version(folder)
-    df.write.parquet(f"{version}/{name}")
+    write_table(df, f"{version}/{name}")
     switch(df.sparkSession, folder, version, [name])
     return df.sparkSession.read.parquet(f"{version}/{name}")
 
